@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -25,7 +26,9 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=cols, dtype=object)
 
 
 def _norm_value(v):
@@ -41,6 +44,8 @@ def _norm_value(v):
         return v.to_pydatetime()
     if v is pd.NaT:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, np.generic):
         return v.item()
     return v
@@ -70,7 +75,7 @@ def _close(a, b, rtol, atol) -> bool:
 
 def spark_pandas(df) -> pd.DataFrame:
     rows = df.collect()
-    return pd.DataFrame([r.asDict(recursive=True) for r in rows], columns=df.columns)
+    return pd.DataFrame([r.asDict(recursive=True) for r in rows], columns=df.columns, dtype=object)
 
 
 def assert_same(spark_df, expected: pd.DataFrame, key: list[str] | None = None, rtol: float = 1e-7,
