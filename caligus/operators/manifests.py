@@ -96,10 +96,10 @@ def _props(ns: str) -> dict[str, str]:
     return out
 
 
-def descriptor_problems(triples: DataFrame, roots: DataFrame, ns: str = DEFAULT_NS) -> DataFrame:
+def descriptor_problems(triples: DataFrame, roots: DataFrame, ns: str = DEFAULT_NS, nodes=None, vals=None) -> DataFrame:
     """(uuid, node, property, problem): missing or repeated required properties, or empty_manifest."""
-    nodes = graph_nodes(triples, roots, ns)
-    vals = node_values(triples, _props(ns))
+    nodes = nodes or graph_nodes(triples, roots, ns)
+    vals = vals if vals is not None else node_values(triples, _props(ns))
     kinds = [nodes["root"].select("uuid", F.col("root").alias("node"), F.lit("root").alias("kind")),
              nodes["table"].select("uuid", F.col("table").alias("node"), F.lit("table").alias("kind")),
              nodes["job"].select("uuid", F.col("job").alias("node"), F.lit("job").alias("kind")),
@@ -132,10 +132,12 @@ def file_name_of(path):
     return F.when(has_scheme, F.regexp_extract(path, r"([^/]+)/*$", 1)).otherwise(path)
 
 
-def resource_checks(triples: DataFrame, roots: DataFrame, objects: DataFrame, ns: str = DEFAULT_NS) -> DataFrame:
-    nodes = graph_nodes(triples, roots, ns)
-    vals = node_values(triples, {"resource_path": ns + "resource_path", "schema_path_ttl": ns + "schema_path_ttl"})
-    tables = nodes["table"].join(vals.withColumnRenamed("node", "table"), ["uuid", "table"], "left")
+def resource_checks(triples: DataFrame, roots: DataFrame, objects: DataFrame, ns: str = DEFAULT_NS, nodes=None,
+                    vals=None) -> DataFrame:
+    nodes = nodes or graph_nodes(triples, roots, ns)
+    vals = vals if vals is not None else node_values(triples, _props(ns))
+    v = vals.select("uuid", F.col("node").alias("table"), "resource_path", "schema_path_ttl")
+    tables = nodes["table"].join(v, ["uuid", "table"], "left")
     kinds = F.explode(F.array(F.struct(F.lit("resource").alias("kind"), F.col("resource_path").alias("path")),
                               F.struct(F.lit("schema_ttl").alias("kind"), F.col("schema_path_ttl").alias("path"))))
     rows = tables.select("uuid", "table", kinds.alias("k")).select("uuid", "table", "k.kind", "k.path")
@@ -145,9 +147,9 @@ def resource_checks(triples: DataFrame, roots: DataFrame, objects: DataFrame, ns
             .select("uuid", "table", "kind", "path", F.coalesce("present", F.lit(False)).alias("extant")))
 
 
-def load_tables(triples: DataFrame, roots: DataFrame, ns: str = DEFAULT_NS) -> DataFrame:
-    nodes = graph_nodes(triples, roots, ns)
-    vals = node_values(triples, _props(ns))
+def load_tables(triples: DataFrame, roots: DataFrame, ns: str = DEFAULT_NS, nodes=None, vals=None) -> DataFrame:
+    nodes = nodes or graph_nodes(triples, roots, ns)
+    vals = vals if vals is not None else node_values(triples, _props(ns))
     tv = vals.select("uuid", F.col("node").alias("table_iri"), "title", "description", "resource_path",
                      "schema_path_yaml", "schema_path_ttl", "resource_hash")
     rv = vals.select("uuid", F.col("node").alias("root"), "local_version")
@@ -181,10 +183,11 @@ def compact_iris(triples: DataFrame, prefixes: DataFrame) -> DataFrame:
     return compact(iris, "iri", prefixes).select("uuid", "iri", "curie")
 
 
-def scopes(triples: DataFrame, roots: DataFrame, prefixes: DataFrame, ns: str = DEFAULT_NS) -> DataFrame:
+def scopes(triples: DataFrame, roots: DataFrame, prefixes: DataFrame, ns: str = DEFAULT_NS, nodes=None,
+           vals=None) -> DataFrame:
     """Each job's scopes with role, column, variable (and its compact form), table and file, ranked."""
-    nodes = graph_nodes(triples, roots, ns)
-    vals = node_values(triples, _props(ns))
+    nodes = nodes or graph_nodes(triples, roots, ns)
+    vals = vals if vals is not None else node_values(triples, _props(ns))
     sv = vals.select("uuid", F.col("node").alias("scope"), "column", "variable", F.col("table").alias("table_iri"))
     tv = vals.select("uuid", F.col("node").alias("table_iri"), "resource_path")
     s = (nodes["scope"].join(sv, ["uuid", "scope"], "left")
@@ -198,10 +201,10 @@ def scopes(triples: DataFrame, roots: DataFrame, prefixes: DataFrame, ns: str =
     return s.withColumn("rank", F.row_number().over(w))
 
 
-def job_defaults(triples: DataFrame, roots: DataFrame, ns: str = DEFAULT_NS) -> DataFrame:
-    nodes = graph_nodes(triples, roots, ns)
-    vals = node_values(triples, {"job_type": ns + "job_type"})
-    jobs = nodes["job"].join(vals.withColumnRenamed("node", "job"), ["uuid", "job"], "left")
+def job_defaults(triples: DataFrame, roots: DataFrame, ns: str = DEFAULT_NS, nodes=None, vals=None) -> DataFrame:
+    nodes = nodes or graph_nodes(triples, roots, ns)
+    vals = vals if vals is not None else node_values(triples, _props(ns))
+    jobs = nodes["job"].join(vals.select("uuid", F.col("node").alias("job"), "job_type"), ["uuid", "job"], "left")
     density = F.col("job_type") == "density"
     return jobs.select(
         "uuid", "job", local_name(F.col("job")).alias("job_id"), "job_type",
@@ -236,16 +239,17 @@ def bind_job_inputs(scope_rows: DataFrame, jobs: DataFrame, ns: str = DEFAULT_NS
 
 def manifest_status(ready: DataFrame, fetch: DataFrame, indexes: DataFrame, parsed: DataFrame,
                     triples: DataFrame, roots: DataFrame, problems: DataFrame, resources: DataFrame,
-                    ns: str = DEFAULT_NS) -> DataFrame:
+                    ns: str = DEFAULT_NS, nodes=None, vals=None) -> DataFrame:
     """One manifest signal per submission with an index, by the first rule that applies."""
-    nodes = graph_nodes(triples, roots, ns)
+    nodes = nodes or graph_nodes(triples, roots, ns)
     described = triples.select("uuid", F.col("s").alias("node")).distinct().withColumn("has", F.lit(True))
     linked = (nodes["table"].select("uuid", F.col("table").alias("node"))
               .unionByName(nodes["job"].select("uuid", F.col("job").alias("node")))
               .join(described, ["uuid", "node"], "left"))
     bare_link = linked.filter(F.col("has").isNull()).select("uuid").distinct().withColumn("bare_link", F.lit(True))
-    vals = node_values(triples, {"variable": ns + "variable", "table": ns + "table"})
-    scope_gap = (nodes["scope"].join(vals.withColumnRenamed("node", "scope"), ["uuid", "scope"], "left")
+    vals = vals if vals is not None else node_values(triples, _props(ns))
+    sv = vals.select("uuid", F.col("node").alias("scope"), "variable__n", "table__n")
+    scope_gap = (nodes["scope"].join(sv, ["uuid", "scope"], "left")
                  .filter((F.coalesce(F.col("variable__n"), F.lit(0)) == 0) | (F.coalesce(F.col("table__n"), F.lit(0)) == 0))
                  .select("uuid").distinct().withColumn("scope_gap", F.lit(True)))
     bad_parse = unreadable(parsed).withColumn("bad_parse", F.lit(True))

@@ -50,7 +50,7 @@ class ManifestGraphs:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return session.cut_lineage(parse_documents(self.docs))
+        return session.cut_lineage(parse_documents(self.docs), "parsed_manifests")
 
     @cached_property
     def triples(self) -> DataFrame:
@@ -65,21 +65,38 @@ class ManifestGraphs:
         """Roots of readable documents."""
         return self.docs.select("uuid", "root").join(mf.unreadable(self.parsed), "uuid", "left_anti")
 
+    @cached_property
+    def nodes(self) -> dict[str, DataFrame]:
+        """Root, table, job and scope nodes, walked once per batch."""
+        walked = mf.graph_nodes(self.triples, self.roots, self.ns)
+        return {k: session.cut_lineage(v, "nodes") for k, v in walked.items()}
+
+    @cached_property
+    def values(self) -> DataFrame:
+        """Per (uuid, node): each descriptor property's smallest value and number of values."""
+        return session.cut_lineage(mf.node_values(self.triples, mf._props(self.ns)), "node_values")
+
+    def _walk(self) -> dict:
+        return {"nodes": self.nodes, "vals": self.values}
+
     @cached_property
     def problems(self) -> DataFrame:
-        return mf.descriptor_problems(self.triples, self.roots, self.ns)
+        return session.cut_lineage(mf.descriptor_problems(self.triples, self.roots, self.ns, **self._walk()),
+                                   "problems")
 
     @cached_property
     def resources(self) -> DataFrame:
-        return mf.resource_checks(self.triples, self.roots, self.objects, self.ns)
+        return session.cut_lineage(mf.resource_checks(self.triples, self.roots, self.objects, self.ns, **self._walk()),
+                                   "resources")
 
     @cached_property
     def scopes(self) -> DataFrame:
-        return mf.scopes(self.triples, self.roots, self.prefixes, self.ns)
+        return session.cut_lineage(mf.scopes(self.triples, self.roots, self.prefixes, self.ns, **self._walk()),
+                                   "scopes")
 
     @cached_property
     def jobs(self) -> DataFrame:
-        return mf.job_defaults(self.triples, self.roots, self.ns)
+        return session.cut_lineage(mf.job_defaults(self.triples, self.roots, self.ns, **self._walk()), "jobs")
 
     @cached_property
     def bindings(self) -> DataFrame:
@@ -87,13 +104,15 @@ class ManifestGraphs:
 
     @cached_property
     def fetch(self) -> DataFrame:
-        return ft.fetch_status(self.objects, ft.checked_objects(self.objects, self.t.object_bodies))
+        return session.cut_lineage(
+            ft.fetch_status(self.objects, ft.checked_objects(self.objects, self.t.object_bodies)), "fetch")
 
     @cached_property
     def status(self) -> DataFrame:
         ready = ob.index_rows(self.objects).select("uuid").distinct()
-        return mf.manifest_status(ready, self.fetch, self.indexes, self.parsed, self.triples, self.roots,
-                                  self.problems, self.resources, self.ns)
+        return session.cut_lineage(mf.manifest_status(ready, self.fetch, self.indexes, self.parsed, self.triples,
+                                                      self.roots, self.problems, self.resources, self.ns,
+                                                      **self._walk()), "manifest_status")
 
     @cached_property
     def job_specs(self) -> DataFrame:
@@ -105,10 +124,11 @@ class ManifestGraphs:
                   .otherwise(F.lit("bad_job_spec")))
         ok = (F.col("job_type") == "density") & (F.col("bind_signal") == "working")
         cols = ["count_file", "count_column", "forcing_file", "time_column", "density_column"]
-        return (jobs.join(b.withColumnRenamed("signal", "bind_signal"), ["uuid", "job_id"], "left")
-                .select("uuid", "job_id", "job_type", "output_format", "extension", "stem", signal.alias("signal"),
-                        F.concat("job", F.lit("_processed")).alias("result_id"),
-                        *[F.when(ok, F.col(c)).alias(c) for c in cols], "job"))
+        specs = (jobs.join(b.withColumnRenamed("signal", "bind_signal"), ["uuid", "job_id"], "left")
+                 .select("uuid", "job_id", "job_type", "output_format", "extension", "stem", signal.alias("signal"),
+                         F.concat("job", F.lit("_processed")).alias("result_id"),
+                         *[F.when(ok, F.col(c)).alias(c) for c in cols], "job"))
+        return session.cut_lineage(specs, "job_specs")
 
 
 def parse_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +149,7 @@ def check_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     g = ManifestGraphs(spark, data_dir)
-    return mf.load_tables(g.triples, g.roots, g.ns)
+    return mf.load_tables(g.triples, g.roots, g.ns, **g._walk())
 
 
 def compact_iris(spark: SparkSession, data_dir: str) -> DataFrame:

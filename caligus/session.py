@@ -42,10 +42,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably so that later stages and retries start from it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` once as a Parquet table in the shared folder and read it back.
 
-    Uses a reliable checkpoint in the shared folder, which survives executor loss.
+    Later stages, several sinks and task retries after an executor loss all start from the
+    written table, so expensive stages (model fits) never run twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
