@@ -31,12 +31,12 @@ from caligus.plans.manifests import ManifestGraphs
 
 class Batch:
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None,
-                 listing: DataFrame | None = None):
+                 only: DataFrame | None = None):
+        """``only``: restrict the batch to these submission uuids (a micro-batch of admissions)."""
         self.spark = spark
         self.g = ManifestGraphs(spark, data_dir)
         self.t = self.g.t
-        if listing is not None:
-            self.g.__dict__["objects"] = ob.valid_objects(listing)
+        self.only = only
         self.store = store_dir or session.fresh_dir(spark, "batch")
         self.batch_id = batch_id or hashlib.sha1(data_dir.encode()).hexdigest()[:16]
 
@@ -54,7 +54,10 @@ class Batch:
         stored = pb.read_store(self.spark, self.path("ledger"))
         if stored is not None:
             ledger = ledger.unionByName(stored.filter(F.col("batch_id") != self.batch_id).select("uuid"))
-        return ob.intake_submissions(self.objects, ledger)
+        admitted = ob.intake_submissions(self.objects, ledger)
+        if self.only is not None:
+            admitted = admitted.join(self.only.select("uuid"), "uuid", "left_semi")
+        return admitted
 
     @cached_property
     def index_names(self) -> DataFrame:
@@ -252,7 +255,13 @@ def process_submissions_batch(spark: SparkSession, data_dir: str, store_dir: str
     """Admit, fetch, check, run, publish results, archive inputs, write provenance and the
     report, and write the ledger last. Returns the current ledger rows of this batch's submissions."""
     b = Batch(spark, data_dir, store_dir, batch_id)
-    store = b.store
+    current = process_batch(b)
+    return current.join(b.admitted.select("uuid"), "uuid", "left_semi").drop("recorded_at")
+
+
+def process_batch(b: Batch) -> DataFrame:
+    """Every step of one batch, with the ledger written last; returns the current ledger."""
+    spark, store = b.spark, b.store
     ft.store_contents(ft.checked_objects(b.objects, b.t.object_bodies), b.path("contents"), b.batch_id)
     b.published.count()
     b.archived.count()
@@ -265,8 +274,7 @@ def process_submissions_batch(spark: SparkSession, data_dir: str, store_dir: str
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/processed_manifests"))
     (report(b).withColumn("batch_id", F.lit(b.batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/report"))
-    current = b.write_ledger()
-    return current.join(b.admitted.select("uuid"), "uuid", "left_semi").drop("recorded_at")
+    return b.write_ledger()
 
 
 def _batch_work(b: Batch) -> DataFrame:
