@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caligus import session
 from caligus.operators import distributions as dist
 from caligus.operators import forcing as fc
 from caligus.operators import model as mdl
@@ -59,11 +60,11 @@ def job_forcing(jobs: DataFrame, series: DataFrame) -> DataFrame:
 def density_validation(jobs: DataFrame, samples: DataFrame, series: DataFrame, max_iter: int = 800) -> DataFrame:
     """One row per (uuid, job_id, series): signal, and for working jobs the fitted rates and distance."""
     obs = job_observations(jobs, samples)
-    hist = smp.cage_histogram(smp.count_lines(obs), cage=None)
+    hist = session.cut_lineage(smp.cage_histogram(smp.count_lines(obs), cage=None), "job_histogram")
     status = smp.strict_cast_status(hist).select(F.col("source_object").alias("key"),
                                                  F.col("signal").alias("count_signal"))
     support = dist.histogram_support(smp.working_histogram(hist))
-    expo = fc.exposure(fc.scan_forcing(job_forcing(jobs, series)))
+    expo = session.cut_lineage(fc.exposure(fc.scan_forcing(job_forcing(jobs, series))), "job_exposure")
     pairs = (dist.p_fit_array(support)
              .join(expo, "source_object"))
     fits = mdl.fit(pairs, max_iter=max_iter).withColumnRenamed("source_object", "key")

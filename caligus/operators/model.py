@@ -60,9 +60,13 @@ def with_candidates(df: DataFrame, candidates=DEFAULT_CANDIDATES) -> DataFrame:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Spread one-row-per-group inputs over all task slots before the Python stage."""
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism) * 2
-    return df.repartition(n, "source_object")
+    """Spread one-row-per-group inputs over all task slots before the Python stage.
+
+    Round-robin on purpose: a hash repartition on the group key is dropped when the previous
+    aggregate already has that partitioning, and adaptive execution then packs the few small
+    rows of that aggregate into one task, which would run every fit serially."""
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism) * 4
+    return df.repartition(n)
 
 
 def _map(df: DataFrame, fn, fields: list[T.StructField]) -> DataFrame:

@@ -26,12 +26,25 @@ POISSON_GRID = tuple(0.25 * i for i in range(1, 81))
 
 # ---- shared building blocks -------------------------------------------------------------
 
+def sample_histogram(t: Tables, by_cage: bool = False) -> DataFrame:
+    """(file[, cage], count, freq) with count null for malformed cells: the one reduction of the
+    sampling rows, written once so that every later step reads the small table."""
+    extra = ("cage_number",) if by_cage else ()
+    hist = smp.cage_histogram(smp.count_lines(t.cage_samples, smp.COUNT_HEADER, extra),
+                              cage="cage_number" if by_cage else None)
+    return session.cut_lineage(hist, "sample_histogram")
+
+
+def working_file_histogram(t: Tables) -> DataFrame:
+    return smp.working_histogram(sample_histogram(t)).select("source_object", "count", F.col("freq").cast("long"))
+
+
 def file_support(t: Tables, max_count: int = -1) -> DataFrame:
-    return dist.histogram_support(smp.count_histogram(t.cage_samples), max_count)
+    return dist.histogram_support(working_file_histogram(t), max_count)
 
 
 def file_exposure(t: Tables) -> DataFrame:
-    return fc.exposure(fc.scan_forcing(t.density_series))
+    return session.cut_lineage(fc.exposure(fc.scan_forcing(t.density_series)), "exposure")
 
 
 def model_pairs(t: Tables) -> DataFrame:
@@ -54,7 +67,7 @@ def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return smp.count_histogram(Tables(spark, data_dir).cage_samples)
+    return working_file_histogram(Tables(spark, data_dir))
 
 
 def histogram_support(spark: SparkSession, data_dir: str, max_count: int = -1) -> DataFrame:
@@ -78,8 +91,7 @@ def count_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cage_hist(t: Tables) -> DataFrame:
-    lines = smp.count_lines(t.cage_samples, smp.COUNT_HEADER, ("cage_number",))
-    return smp.working_histogram(smp.cage_histogram(lines))
+    return smp.working_histogram(sample_histogram(t, by_cage=True))
 
 
 def wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
