@@ -1,8 +1,8 @@
 """Publishing a batch: result files, archived inputs, minted IRIs, output names and ledger rows.
 
-Sinks are Parquet tables under a store folder. Each batch writes its own ``batch_id``
-partition with overwrite, so a replayed batch replaces its own rows instead of adding to them,
-and readers take the latest row per key across batches.
+Sinks are Parquet tables under a store folder. Each batch appends its own ``batch_id``
+partition once; a replayed batch whose partition is committed adds nothing, and readers take the
+latest row per key across batches. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -36,6 +36,17 @@ def read_store(spark, path: str) -> DataFrame | None:
         return None
 
 
+def append_batch(df: DataFrame, path: str, batch_id) -> None:
+    """Append ``df`` as batch ``batch_id`` of a store partitioned by batch_id, once.
+
+    A batch whose partition is already committed is left as it is, so replaying a batch (after a
+    failure, or a stream restart) neither duplicates nor deletes rows."""
+    stored = read_store(df.sparkSession, path)
+    if stored is not None and not stored.filter(F.col("batch_id") == F.lit(batch_id)).isEmpty():
+        return
+    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
+
+
 def publish_results(outcomes: DataFrame, contents: DataFrame, store_path: str, batch_id: str) -> DataFrame:
     """Store contents of working results whose checksum differs from the stored file at that path."""
     spark = outcomes.sparkSession
@@ -51,9 +62,8 @@ def publish_results(outcomes: DataFrame, contents: DataFrame, store_path: str, b
     written = ((F.col("signal") == "working") & F.col("contents").isNotNull()
                & ~F.coalesce(F.col("stored_md5") == F.col("md5"), F.lit(False)))
     files = files.withColumn("written", written)
-    (files.filter("written").select("uuid", "job_id", "path", "file_name", "md5", "contents")
-     .withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store_path))
+    append_batch(files.filter("written").select("uuid", "job_id", "path", "file_name", "md5", "contents"),
+                 store_path, batch_id)
     return files.select("uuid", "job_id", "signal", "file_name", "path", "written")
 
 
@@ -68,8 +78,7 @@ def archive_inputs(objects: DataFrame, runs: DataFrame, store_path: str, batch_i
              .select("uuid", "file", F.concat("uuid", F.lit("/"), "file").alias("path"),
                      F.col("v.generation").alias("generation"), F.col("v.md5_hash").alias("md5_hash"),
                      F.col("v.name").alias("source_name")))
-    (files.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store_path))
+    append_batch(files, store_path, batch_id)
     archived = spark.read.parquet(store_path)
     latest = (archived.groupBy("uuid", "path")
               .agg(F.max_by(F.struct("file", "generation", "md5_hash"), F.struct("batch_id", "generation")).alias("v")))
@@ -142,8 +151,7 @@ def ledger_rows(admitted: DataFrame, runs: DataFrame, indexes: DataFrame, resour
 
 
 def write_ledger(rows: DataFrame, store_path: str, batch_id: str) -> None:
-    (rows.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store_path))
+    append_batch(rows, store_path, batch_id)
 
 
 def ledger_with_batches(ledger: DataFrame, store_path: str) -> DataFrame:

@@ -297,7 +297,7 @@ def export_fit_json(spark: SparkSession, data_dir: str, out_dir: str | None = No
                                                             "left_semi")
     docs = _json_doc(obs, fits, model.select("source_object", "series", "p"))
     path = out_dir or session.fresh_dir(spark, "fit_json")
-    docs.select("source_object", F.col("doc").alias("value")).write.mode("overwrite") \
+    docs.select("source_object", F.col("doc").alias("value")).write.mode("errorifexists") \
         .partitionBy("source_object").text(path)
     return spark.read.text(path).select("source_object", F.col("value").alias("doc"))
 
@@ -314,8 +314,8 @@ def export_fit_csv(spark: SparkSession, data_dir: str, sep: str = "\t", rates=md
         .select("source_object", "series", "k_inf", "k_acc", "k_fall", "dist")
     path = out_dir or session.fresh_dir(spark, "fit_csv")
     table.repartition("source_object").sortWithinPartitions("source_object", "count") \
-        .write.mode("overwrite").option("header", True).option("sep", sep).csv(path + "/comparison")
+        .write.mode("errorifexists").option("header", True).option("sep", sep).csv(path + "/comparison")
     rates_tbl.repartition("source_object").sortWithinPartitions("source_object", "series") \
-        .write.mode("overwrite").option("header", True).option("sep", sep).csv(path + "/rates")
+        .write.mode("errorifexists").option("header", True).option("sep", sep).csv(path + "/rates")
     schema = "source_object string, count long, obs double, ref double, test double"
     return spark.read.option("header", True).option("sep", sep).schema(schema).csv(path + "/comparison")

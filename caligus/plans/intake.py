@@ -42,7 +42,7 @@ def admitted(t: Tables) -> DataFrame:
 def intake_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Admit every new submission that has an index and write the admitted table."""
     path = out_dir or session.fresh_dir(spark, "admitted")
-    admitted(Tables(spark, data_dir)).write.mode("overwrite").parquet(path)
+    admitted(Tables(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -179,9 +179,9 @@ def build_job_specs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Checked job rows of every working manifest; the job and scope tables are written keyed by uuid."""
     g = ManifestGraphs(spark, data_dir)
     path = out_dir or session.fresh_dir(spark, "job_specs")
-    g.job_specs.drop("job").write.mode("overwrite").parquet(path + "/jobs")
+    g.job_specs.drop("job").write.mode("errorifexists").parquet(path + "/jobs")
     g.scopes.join(g.status.filter(F.col("signal") == "working").select("uuid"), "uuid", "left_semi") \
-        .drop("scope", "job").write.mode("overwrite").parquet(path + "/scopes")
+        .drop("scope", "job").write.mode("errorifexists").parquet(path + "/scopes")
     return spark.read.parquet(path + "/jobs")
 
 

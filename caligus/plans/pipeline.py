@@ -1,9 +1,9 @@
 """The whole flow on one batch: admit, fetch, check manifests, run jobs, publish, record.
 
 A ``Batch`` derives every stage lazily from the input tables of one data folder. Stages that
-feed several sinks (fits, job outcomes with their run times) are materialised once with a
-reliable checkpoint. Sinks live under one store folder, each batch in its own ``batch_id``
-partition, and the ledger is written last, so a replayed batch rewrites its own rows only.
+feed several sinks (fits, job outcomes with their run times) are materialised once as a
+table in the shared folder. Sinks live under one store folder, each batch appended once as its
+own ``batch_id`` partition, and the ledger is written last, so a replayed batch changes nothing.
 
 Each public function takes (spark, data_dir) and returns a DataFrame.
 """
@@ -206,7 +206,7 @@ def write_processed_manifests(spark: SparkSession, data_dir: str, out_dir: str |
     names = idx.select("uuid", pb.processed_manifest_name(F.col("ttl_name"), F.col("uuid"), F.lit(True)).alias("file"))
     out = docs.join(names, "uuid").select("uuid", "file", "document")
     path = out_dir or session.fresh_dir(spark, "processed_manifests")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -270,10 +270,8 @@ def process_batch(b: Batch) -> DataFrame:
                                 F.col("recorded_at").alias("ended_at"))
     prov = pv.provenance_triples(_batch_work(b), runs, b.bases, _app_version(spark))
     docs = pv.turtle_documents(graph.unionByName(prov), b.bases)
-    (docs.withColumn("batch_id", F.lit(b.batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/processed_manifests"))
-    (report(b).withColumn("batch_id", F.lit(b.batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/report"))
+    pb.append_batch(docs, f"{store}/processed_manifests", b.batch_id)
+    pb.append_batch(report(b), f"{store}/report", b.batch_id)
     return b.write_ledger()
 
 
