@@ -127,7 +127,8 @@ def branch_importance(blocks: DataFrame, damping: float = 0.9) -> DataFrame:
     entropy of its styles, content as one less the mean entropy of its blocks over pages; the more
     styles there are, the more presentation weighs.
     """
-    seen = blocks.where("size(blocks) > 0").select("host", F.monotonically_increasing_id().alias("page"), F.explode("blocks").alias("b"))
+    numbered = blocks.where("size(blocks) > 0").withColumn("page", F.monotonically_increasing_id())
+    seen = numbered.select("host", "page", F.explode("blocks").alias("b"))
     seen = seen.where("b.branch <> ''").select("host", "page", "b.branch", F.xxhash64("b.text").alias("content"))
     pages = seen.groupBy("host", "branch", "page").agg(F.count("*").alias("style"))
     styles = pages.groupBy("host", "branch", "style").agg(F.count("*").alias("n"))

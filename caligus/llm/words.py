@@ -1,7 +1,8 @@
 """Words and their hashes, taken from Arrow text columns without a Python loop.
 
-A word is a maximal run of bytes other than the six ASCII white-space characters; A-Z are
-folded to a-z first. Null texts have no words.
+A word is a maximal run of bytes other than separators: the six ASCII white-space characters,
+or all ASCII characters but letters and digits. A-Z are folded to a-z first. Null texts have no
+words.
 """
 
 from __future__ import annotations
@@ -69,8 +70,8 @@ BASE = 0x9E3779B97F4A7C15
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 _FOLDED = _LETTERS.copy()
 _FOLDED[65:91] = _LETTERS[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 @lru_cache(maxsize=1)
@@ -94,12 +95,12 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def words_of(column: pa.Array) -> Words:
+def words_of(column: pa.Array, separators: np.ndarray = SPACE) -> Words:
     data, ends = text_bytes(column)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(column) + 1, np.int64))
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[ends] = True
     before = np.concatenate([[False], inside[:-1]])
