@@ -149,7 +149,8 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_documents: in
 
     The classifier learns from ``labelled`` (doc_id, text, lang), of which at most
     ``sample_documents`` rows reach Spark's driver. A text that is null or has no letter gets
-    ``und``, score 0 and is rejected, as does every text if nothing is labelled.
+    ``und``, score 0 and is rejected. If nothing is labelled, all others get ``und`` and 0 as well,
+    but aren't rejected.
     """
     model = fit(*training_sample(labelled, sample_documents))
     docs = docs.drop("lang_pred", "score", "rejected")
@@ -158,7 +159,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_documents: in
         names = np.array([*model.languages, UNKNOWN], object)
         for part in chunks(batches, "text"):
             texts = part.column("text")
-            known = has_letters(texts) & bool(model.languages)
+            known = has_letters(texts)
             best, score = np.full(len(texts), -1), np.zeros(len(texts))
             if model.languages:
                 odds = model.probabilities(model.logits(texts))

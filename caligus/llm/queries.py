@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caligus.llm import bpe, language, simhash
+from caligus.llm import bpe, decontamination, language, pages, passages, repeats, simhash, syncmers
 from caligus.sources.tables import read_table
 
 
@@ -35,3 +35,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near copies of every document."""
     return simhash.simhash_groups(read_table(spark, data_dir, "documents"), shingle=3, distance=3)
+
+
+def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=200).drop("kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.main_text(read_table(spark, data_dir, "pages"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return syncmers.edit_and_compare(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
