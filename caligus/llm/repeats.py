@@ -2,8 +2,10 @@
 
 The corpus is cut so that equal strings of the given length meet in one shard. In each such string
 the place with the smallest rolling hash is its anchor; neighbouring strings with the same anchor
-form a piece. Anchors that occur once are dropped, equal pieces are kept once (and counted), and
-the pieces of equal anchors are sorted together by their suffixes.
+form a piece. Anchors that occur once are dropped, and equal pieces are kept once, with a note whether there are
+more. The pieces of equal anchors are sorted together by their suffixes; a piece with equals enters
+twice. Where all pieces of an anchor have equals, none needs the others, so neighbouring ones are
+joined again before they are sorted.
 """
 
 from __future__ import annotations
@@ -75,38 +77,64 @@ def spans(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
 
 
-def repeated_in_shard(parts: list[bytes], twice: list[bool], length: int) -> list[list[int]]:
-    """For each part, the borders (start, end, start, ...) of the bytes that repeated strings cover."""
+def repeated_in_shard(parts: list[bytes], twice: list[bool], length: int) -> list[np.ndarray]:
+    """For each part, which of its bytes repeated strings cover."""
     texts = [np.frombuffer(x, np.uint8) for x, again in zip(parts, twice) for _ in range(1 + again)]
-    joined = np.zeros(sum(map(len, texts)) + len(texts) + 1, np.int64)
+    joined = np.zeros(sum(map(len, texts)) + len(texts) + 1, np.uint16)
     begins = np.cumsum([0, *(len(x) + 1 for x in texts)])
     for at, x in zip(begins, texts):
-        joined[at: at + len(x)] = x
-        joined[at: at + len(x)] += 2
+        np.add(x, 2, out=joined[at: at + len(x)], dtype=np.uint16)
         joined[at + len(x)] = 1
-    starts = repeated_starts(joined.astype(np.uint64), suffix_array(joined), length)
+    starts = repeated_starts(joined, suffix_array(joined), length)
     starts[: len(joined) - length + 1] &= sliding_min(joined, length) > 1  # none that reaches beyond its part
     covered = np.cumsum(starts.astype(np.int32))
-    covered = covered - np.concatenate([np.zeros(length, np.int32), covered[:-length]]) > 0
-    found, at = [], 0
-    for x, again in zip(parts, twice):
-        a, b = spans(covered[begins[at]: begins[at] + len(x)])
-        found.append(np.stack([a, b], axis=1).ravel().tolist())
-        at += 1 + again
-    return found
+    covered[length:] -= covered[:-length].copy()
+    index = np.cumsum([0, *(1 + again for again in twice)])
+    return [covered[begins[i]: begins[i] + len(x)] > 0 for i, x in zip(index, parts)]
+
+
+def parts_of_texts(texts: DataFrame, length: int) -> DataFrame:
+    """Rows (shard, twice, part, members) for ``texts`` (text, wanted); members are the pieces in a part."""
+    member = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])
+    schema = pa.schema([("shard", pa.int64()), ("twice", pa.bool_()), ("part", pa.binary()), ("members", pa.list_(member))])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            data, ends = text_bytes(batch.column("text"))
+            rows = []
+            for at, wanted in zip(ends, batch.column("wanted").to_pylist()):
+                group, border = [], -1
+                for piece in [*sorted(wanted, key=lambda w: (w["apart"], w["start"])), None]:
+                    if group and (piece is None or piece["apart"] or piece["start"] != border):
+                        start, end = group[0]["start"], group[-1]["start"] + group[-1]["size"]
+                        members = [{"anchor": w["anchor"], "content": w["content"], "start": w["start"] - start, "size": w["size"]} for w in group]
+                        rows.append((group[0]["anchor"], group[0]["twice"], data[at + start: at + end].tobytes(), members))
+                        group = []
+                    if piece:
+                        group.append(piece)
+                        border = piece["start"] + piece["size"] - length + 1
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    return texts.select("text", "wanted").mapInArrow(
+        run, "shard long, twice boolean, part binary, members array<struct<anchor:long,content:long,start:int,size:int>>")
 
 
 def repeats_of_pieces(parts: DataFrame, length: int) -> DataFrame:
-    """Rows (anchor, content, borders) for ``parts`` (anchor, content, twice, bytes)."""
-    def solve(rows: list[tuple[int, int, bool, bytes]]) -> pa.RecordBatch:
-        borders = repeated_in_shard([r[3] for r in rows], [r[2] for r in rows], length) if rows else []
-        rows = [(r[0], r[1], b) for r, b in zip(rows, borders) if b]
-        columns = zip(*rows) if rows else ([], [], [])
+    """Rows (anchor, content, borders): start, end, start, ... of the bytes of a piece that repeated strings cover."""
+    def solve(rows: list[tuple]) -> pa.RecordBatch:
+        found = []
+        for row, covered in zip(rows, repeated_in_shard([r[2] for r in rows], [r[1] for r in rows], length) if rows else []):
+            for m in row[3]:
+                borders = np.stack(spans(covered[m["start"]: m["start"] + m["size"]]), axis=1).ravel()
+                if len(borders):
+                    found.append((m["anchor"], m["content"], borders))
+        columns = zip(*found) if found else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int32())))],
                                           ["anchor", "content", "borders"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, bool, bytes]] = []
+        held: list[tuple] = []
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -114,10 +142,10 @@ def repeats_of_pieces(parts: DataFrame, length: int) -> DataFrame:
                     yield solve(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3]) * (1 + row[2])
+                size += len(row[2]) * (1 + row[1])
         yield solve(held)
 
-    return parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, content long, borders array<int>")
+    return parts.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, "anchor long, content long, borders array<int>")
 
 
 def repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
@@ -126,12 +154,12 @@ def repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
     shared = cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     cut = cut_lineage(cut.join(shared, "anchor"), "shared-pieces")
     distinct = cut.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("at"))
-    distinct = distinct.select("anchor", "content", (F.col("n") > 1).alias("twice"), "at.doc", "at.place")
+    mixed = distinct.groupBy("anchor").agg((F.min("n") == 1).alias("apart"))
+    distinct = distinct.join(mixed, "anchor").select("anchor", "content", (F.col("n") > 1).alias("twice"), "apart", "at.doc", "at.place")
     tag, start, size = part_of("place", length)
-    wanted = distinct.groupBy("doc", tag.alias("tag")).agg(F.collect_list(F.struct("anchor", "content", "twice", start.cast("int").alias("start"),
-                                                                                  size.cast("int").alias("size"))).alias("wanted"))
-    texts = docs.join(wanted, ["doc", "tag"]).select(F.col("text").cast("binary").alias("raw"), F.explode("wanted").alias("w"))
-    parts = texts.select("w.anchor", "w.content", "w.twice", F.substring("raw", F.col("w.start") + 1, F.col("w.size")).alias("part"))
+    piece = F.struct("anchor", "content", "twice", "apart", start.cast("int").alias("start"), size.cast("int").alias("size"))
+    wanted = distinct.groupBy("doc", tag.alias("tag")).agg(F.collect_list(piece).alias("wanted"))
+    parts = parts_of_texts(docs.join(wanted, ["doc", "tag"]), length)
     found = repeats_of_pieces(parts, length)
     moved = F.transform("borders", lambda b: b + start.cast("int"))
     return cut.join(found, ["anchor", "content"]).select("doc", tag.alias("tag"), moved.alias("borders")).groupBy("doc", "tag").agg(

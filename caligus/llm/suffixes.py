@@ -9,19 +9,23 @@ from __future__ import annotations
 
 import numpy as np
 
-from caligus.llm.words import range_hashes
+from caligus.llm.words import RangeHasher, range_hashes
 
 
 def _places(heads: np.ndarray, letters: np.ndarray, up: bool) -> tuple[np.ndarray, np.ndarray]:
     """An order of ``letters``, and the next free places of their buckets in that order; moves ``heads``."""
-    order = np.argsort(letters, kind="stable")
+    order = letters.argsort(kind="stable")
     ranked = letters[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    count = np.diff(np.append(first, len(ranked)))
-    step = np.arange(len(ranked)) - np.repeat(first, count)
-    places = heads[ranked] + (step if up else -step)
+    places = heads[ranked]
+    differs = ranked[1:] != ranked[:-1]
+    if differs.all():
+        heads[ranked] += 1 if up else -1
+        return order, places
+    first = np.concatenate([[0], differs.nonzero()[0] + 1])
+    count = np.concatenate([first[1:], [len(ranked)]]) - first
+    step = np.arange(len(ranked)) - first.repeat(count)
     heads[ranked[first]] += count if up else -count
-    return order, places
+    return order, places + step if up else places - step
 
 
 def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -94,7 +98,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     content = range_hashes(text.astype(np.uint64) + np.uint64(1), lms, ends)[rank[order]]
     names = np.cumsum(np.concatenate([[0], content[1:] != content[:-1]]))
     if names[-1] + 1 < len(lms):
-        reduced = np.zeros(len(lms), np.int64)
+        reduced = np.zeros(len(lms), np.int32)
         reduced[rank[order]] = names
         order = lms[suffix_array(reduced)]
     return _induce(text, small, order)
@@ -115,13 +119,13 @@ def repeated_starts(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     chained[chained] = text[places[chained] - 1] == text[lower[chained] - 1]
     begins = np.flatnonzero(~chained)
     some = begins[(lower[begins] >= 0) & (np.maximum(begins, lower[begins]) + length <= n)]
-    some = some[range_hashes(text, some, some + length) == range_hashes(text, lower[some], lower[some] + length)]
+    content = RangeHasher(text.astype(np.uint64))
+    some = some[content(some, some + length) == content(lower[some], lower[some] + length)]
     size, step = np.full(len(some), length), 1 << int(n).bit_length()
     while step:
-        fits = np.maximum(some, lower[some]) + size + step <= n
-        fits[fits] = (range_hashes(text, some[fits] + size[fits], some[fits] + size[fits] + step)
-                      == range_hashes(text, lower[some[fits]] + size[fits], lower[some[fits]] + size[fits] + step))
-        size[fits] += step
+        at = np.flatnonzero(np.maximum(some, lower[some]) + size + step <= n)
+        here, there = some[at] + size[at], lower[some[at]] + size[at]
+        size[at[content(here, here + step) == content(there, there + step)]] += step
         step >>= 1
     prefix = np.zeros(len(begins), np.int64)
     prefix[np.searchsorted(begins, some)] = size
