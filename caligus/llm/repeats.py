@@ -151,7 +151,7 @@ def repeats_of_pieces(parts: DataFrame, length: int) -> DataFrame:
 def repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
     """Rows (doc, tag, borders): per document with repeats, the borders of the bytes they cover, unmerged."""
     cut = cut_lineage(pieces(docs, length), "pieces")
-    shared = cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = cut_lineage(cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     cut = cut_lineage(cut.join(shared, "anchor"), "shared-pieces")
     distinct = cut.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("at"))
     mixed = distinct.groupBy("anchor").agg((F.min("n") == 1).alias("apart"))

@@ -57,21 +57,21 @@ def likeness(left: str, right: str, kept: int = KEPT) -> Column:
 
 
 def next_texts(docs: DataFrame, span: int = 512) -> DataFrame:
-    """``docs`` (doc_id, text, more) with ``next``: the next row's columns but doc_id, by descending doc_id.
+    """``docs`` (doc_id, text) with anchors, and ``next``: text and anchors of the next row by descending doc_id.
 
     After the last document comes the first. Rows without a doc_id come last; equal ids are in the
     order of their texts. Rows are dealt out by ranges of ``span`` ids, and only the first document
     of each range, and a list of the ranges, cross from one range to another.
     """
     docs = docs.withColumn("range", F.coalesce(F.floor(F.col("doc_id") / span), F.lit(-(1 << 62))))
-    content = F.struct(*(c for c in docs.columns if c not in ("doc_id", "range")))
-    firsts = docs.groupBy("range").agg(F.min_by(content, F.struct(-F.col("doc_id"), "text")).alias("first"))
+    firsts = docs.groupBy("range").agg(F.min_by("text", F.struct(-F.col("doc_id"), "text")).alias("text"))
     ranges = docs.select("range").distinct().select(
         F.col("range").alias("after"), F.coalesce(F.lead("range").over(Window.orderBy(F.desc("range"))),
                                                   F.max("range").over(Window.partitionBy())).alias("range"))
-    firsts = firsts.join(ranges, "range").select(F.col("after").alias("range"), "first")
-    following = F.lead(content).over(Window.partitionBy("range").orderBy(F.desc_nulls_last("doc_id"), "text"))
-    return docs.withColumn("next", following).join(firsts, "range").withColumn("next", F.coalesce("next", "first")).drop("range", "first")
+    firsts = firsts.join(ranges, "range").select(F.col("after").alias("range"), F.struct("text", anchors("text").alias("anchors")).alias("first"))
+    following = F.lead(F.struct("text", "anchors")).over(Window.partitionBy("range").orderBy(F.desc_nulls_last("doc_id"), "text"))
+    docs = docs.withColumn("anchors", anchors("text")).withColumn("next", following)
+    return docs.join(firsts, "range").withColumn("next", F.coalesce("next", "first")).drop("range", "first")
 
 
 def edit_and_compare(docs: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def edit_and_compare(docs: DataFrame) -> DataFrame:
     ``near_next`` that to the next document, ``positions`` where the fingerprint's anchors start.
     """
     whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = next_texts(whole.withColumn("anchors", anchors("text")))
+    pairs = next_texts(whole)
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next.text", F.lit(1), third))
     pairs = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "anchors", "next.anchors", edited.alias("edited"))
