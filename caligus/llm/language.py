@@ -138,9 +138,15 @@ def fit(texts: pa.Array, labels: list[str], dimensions: int = 16, epochs: int =
 
 
 def training_sample(labelled: DataFrame, documents: int) -> tuple[pa.Array, list[str]]:
-    """At most ``documents`` labelled texts, chosen by a hash of doc_id."""
+    """At most ``documents`` labelled texts, chosen by a hash of doc_id.
+
+    Only texts whose hash is low enough for about twice as many are sorted, however many there are.
+    """
     rows = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("doc_id").alias("h"))
-    sample = rows.orderBy("h", "lang", "text").limit(documents).toArrow().combine_chunks()
+    total = rows.select("lang").count()
+    low = min(1.0, (2 * documents + 100) / max(total, 1))
+    sample = rows.where(F.col("h") <= int((2 * low - 1) * (2**63 - 1))).orderBy("h", "lang", "text").limit(documents)
+    sample = sample.toArrow().combine_chunks()
     return pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("lang").to_pylist()
 
 

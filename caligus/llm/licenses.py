@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caligus.session import cut_lineage
+
 #: Usual short notices by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -63,17 +65,16 @@ def telling_tokens(weights: list, threshold: float) -> list[str]:
 
 def notices(files: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """Rows (path, license, score, notice): the best notice of each file that has one."""
-    weights = template_weights(files, templates).persist()
     spark = files.sparkSession
+    weights = template_weights(files, templates)
     known = weights.collect()  # as many rows as the templates have words
     telling = telling_tokens(known, threshold)
-    weights.unpersist()
-    weights = spark.createDataFrame(known, weights.schema) if known else weights.limit(0)
-    usual = sum(r.idf for r in known) / max(len(known), 1)
     if not telling:
-        return files.sparkSession.createDataFrame([], "path string, license string, score double, notice string")
+        return spark.createDataFrame([], "path string, license string, score double, notice string")
+    weights = spark.createDataFrame(known, weights.schema)
+    usual = sum(r.idf for r in known) / len(known)
     sentences = files.select("path", F.explode(F.split("text", r"(?<=[.!?])\s+|[\r\n]+")).alias("notice"))
-    sentences = sentences.where(F.arrays_overlap(tokens("notice"), F.array(*map(F.lit, telling))))
+    sentences = cut_lineage(sentences.where(F.arrays_overlap(tokens("notice"), F.array(*map(F.lit, telling)))), "possible-notices")
     words = sentences.select("notice").distinct().select("notice", F.explode(tokens("notice")).alias("token"))
     words = words.groupBy("notice", "token").agg(F.count("*").alias("n"))
     idf = weights.select("token", "idf").distinct()
@@ -110,7 +111,7 @@ def scan_licences(files: DataFrame, threshold: float = 0.7, templates: DataFrame
     spark = files.sparkSession
     templates = spark.createDataFrame(TEMPLATES, "license string, notice string") if templates is None else templates
     rest = [c for c in files.columns if c not in ("text", "license", "score", "notice", "licence_file")]
-    own = notices(files.select("path", "text"), templates, threshold)
+    own = cut_lineage(notices(files.select("path", "text"), templates, threshold), "notices")
     near = nearest_licences(files.select("path"), own)
     folder = F.regexp_extract("path", r"^(.*/)?[^/]*$", 1)
     joined = files.select(*rest).join(own, "path", "left").withColumn("folder", folder).join(near, "folder", "left")
