@@ -144,8 +144,8 @@ def training_sample(labelled: DataFrame, documents: int) -> tuple[pa.Array, list
     """
     rows = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("doc_id").alias("h"))
     total = rows.select("lang").count()
-    low = min(1.0, (2 * documents + 100) / max(total, 1))
-    sample = rows.where(F.col("h") <= int((2 * low - 1) * (2**63 - 1))).orderBy("h", "lang", "text").limit(documents)
+    highest = (1 << 64) * min(total, 2 * documents + 100) // max(total, 1) - (1 << 63) - 1
+    sample = rows.where(F.col("h") <= max(highest, -(1 << 63))).orderBy("h", "lang", "text").limit(documents)
     sample = sample.toArrow().combine_chunks()
     return pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("lang").to_pylist()
 

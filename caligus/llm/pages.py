@@ -153,7 +153,7 @@ def main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]*)", 1)), F.lit(""))
     blocks = cut_lineage(page_blocks(pages).withColumn("host", host), "page-blocks")
     templates = branch_importance(blocks).where(F.col("importance") < threshold)
-    templates = templates.groupBy("host").agg(F.collect_set("branch").alias("templates"))
+    templates = cut_lineage(templates.groupBy("host").agg(F.collect_set("branch").alias("templates")), "page-templates")
     text = """array_join(transform(if(size(kept) > 0, kept, shown), b -> b.text), '\\n')"""
     return (blocks.join(templates, "host", "left")
             .withColumn("shown", F.expr("if(exists(blocks, b -> b.main), filter(blocks, b -> b.main), blocks)"))
