@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from caligus.llm.words import chunks, widened
 
 #: Words that a worker remembers at once; the memory starts anew when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:

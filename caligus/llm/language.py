@@ -150,7 +150,7 @@ def training_sample(labelled: DataFrame, documents: int) -> tuple[pa.Array, list
     return pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("lang").to_pylist()
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, sample_documents: int = 3000) -> DataFrame:
+def identify_language(docs: DataFrame, labelled: DataFrame, sample_documents: int = 1500) -> DataFrame:
     """``docs`` with lang_pred, score (0 to 1) and rejected; columns of those names are replaced.
 
     The classifier learns from ``labelled`` (doc_id, text, lang), of which at most
