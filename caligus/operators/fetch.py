@@ -6,12 +6,12 @@ as bodies; their rows are scanned where they are stored.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caligus.functions.names import INDEX_FILE, content_md5
 from caligus.operators.objects import index_rows, latest_versions
+from caligus.operators.stores import append_new
 
 
 def content_checksums(bodies: DataFrame) -> DataFrame:
@@ -37,9 +37,9 @@ def checked_objects(objects: DataFrame, bodies: DataFrame) -> DataFrame:
     latest = latest_versions(objects.join(ready, "uuid", "left_semi"))
     b = bodies.select("object_id", "content", "fetch_error")
     return (latest.join(b, "object_id")
-            .withColumn("ok", F.col("content").isNotNull() & (content_md5(F.col("content")) == F.col("md5_hash")))
-            .withColumn("reason", F.when(F.col("content").isNull(), F.coalesce("fetch_error", F.lit("no content")))
-                        .when(~F.col("ok"), F.lit("checksum mismatch"))))
+            .withColumn("ok", F.coalesce(content_md5(F.col("content")) == F.col("md5_hash"), F.lit(False)))
+            .withColumn("reason", F.when(~F.col("ok"), F.coalesce(F.when(F.col("content").isNull(), F.col("fetch_error")),
+                                                                  F.lit("checksum mismatch")))))
 
 
 def fetch_status(objects: DataFrame, checked: DataFrame) -> DataFrame:
@@ -62,13 +62,7 @@ def store_contents(checked: DataFrame, store_path: str, batch_id: str) -> DataFr
     spark = checked.sparkSession
     incoming = (checked.filter("ok")
                 .select("uuid", F.col("file").alias("path"), F.col("md5_hash").alias("md5"), "generation", "content"))
-    try:
-        existing = spark.read.parquet(store_path).filter(F.col("batch_id") != batch_id).select("uuid", "path", "md5")
-        fresh = incoming.join(existing, ["uuid", "path", "md5"], "left_anti")
-    except AnalysisException:
-        fresh = incoming
-    fresh = fresh.withColumn("batch_id", F.lit(batch_id))
-    fresh.write.mode("append").partitionBy("batch_id").parquet(store_path)
+    append_new(incoming, store_path, batch_id, ["uuid", "path", "md5"])
     return spark.read.parquet(store_path).filter(F.col("batch_id") == batch_id)
 
 

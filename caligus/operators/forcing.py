@@ -23,23 +23,20 @@ LINE_KEY = ["source_object", "line_no"]
 
 def forcing_lines(series: DataFrame, time_col: str = "time", density_col: str = "density") -> DataFrame:
     """Distinct lines with skip flag (missing cell), parsed time and density and a bad flag."""
-    lines = series.select("source_object", "line_no", F.col(time_col).alias("time_text"),
-                          F.col(density_col).alias("density_text")).dropDuplicates(LINE_KEY)
-    skipped = is_missing(F.col("time_text")) | is_missing(F.col("density_text"))
-    return (lines.withColumn("kept", ~skipped)
-            .withColumn("time", F.when(~skipped, parse_decimal(F.col("time_text"))))
-            .withColumn("density", F.when(~skipped, parse_decimal(F.col("density_text"))))
+    kept = ~(is_missing(F.col(time_col)) | is_missing(F.col(density_col)))
+    lines = series.select("source_object", "line_no", kept.alias("kept"),
+                          F.when(kept, parse_decimal(F.col(time_col))).alias("time"),
+                          F.when(kept, parse_decimal(F.col(density_col))).alias("density"))
+    return (lines.dropDuplicates(LINE_KEY)  # parsed before, so that no text is shuffled
             .withColumn("bad", F.col("kept") & (F.col("time").isNull() | F.col("density").isNull())))
 
 
 def scan_forcing_lines(lines: DataFrame) -> DataFrame:
     """Kept lines of files with no malformed kept cell, numbered 1.. in file order."""
-    kept = lines.filter("kept")
-    bad_files = kept.filter("bad").select("source_object").distinct()
-    good = kept.join(bad_files, "source_object", "left_anti")
-    order = Window.partitionBy("source_object").orderBy("line_no")
-    return good.select("source_object", F.row_number().over(order).cast("long").alias("seq"),
-                       "line_no", "time", "density")
+    file = Window.partitionBy("source_object")
+    numbered = (lines.filter("kept").withColumn("bad_file", F.max("bad").over(file))
+                .withColumn("seq", F.row_number().over(file.orderBy("line_no")).cast("long")))
+    return numbered.filter("not bad_file").select("source_object", "seq", "line_no", "time", "density")
 
 
 def scan_forcing(series: DataFrame, time_col: str = "time", density_col: str = "density") -> DataFrame:
@@ -65,54 +62,41 @@ def forcing_quality(series: DataFrame, time_col: str = "time", density_col: str
                     F.coalesce("n_shadowed", F.lit(0)).cast("long").alias("n_shadowed"), "max_time"))
 
 
-def step_records(forcing: DataFrame) -> DataFrame:
-    """Rows of each series that can match, with the lower end of the interval they hold on.
+def with_steps(forcing: DataFrame) -> DataFrame:
+    """Rows with ``t``, their comparable time, and ``prev_max``, the largest one before them in the file.
 
-    NaN times never compare >= anything, so they are treated as absent here."""
-    t = F.when(~F.isnan("time"), F.col("time"))
+    A row is a record, one that can match, if t exceeds prev_max. NaN times never compare >= anything,
+    so they are treated as absent here."""
     earlier = Window.partitionBy("source_object").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = forcing.withColumn("t", t).withColumn("prev_max", F.max(t).over(earlier))
-    return (with_prev.filter(F.col("t").isNotNull() & (F.col("prev_max").isNull() | (F.col("t") > F.col("prev_max"))))
-            .select("source_object", "seq", F.col("t").alias("time"), "density", "prev_max"))
-
-
-def series_tail(forcing: DataFrame) -> DataFrame:
-    """Per file: the largest comparable time and the last row's density (used beyond it)."""
-    return forcing.groupBy("source_object").agg(
-        F.max(F.when(~F.isnan("time"), F.col("time"))).alias("max_time"),
-        F.max_by("density", "seq").alias("last_density"))
+    timed = forcing.withColumn("t", F.when(~F.isnan("time"), F.col("time")))
+    return timed.withColumn("prev_max", F.coalesce(F.max("t").over(earlier), F.lit(float("-inf"))))
 
 
 def exposure(forcing: DataFrame, horizon: float = HORIZON_HOURS, volume: float = VOLUME,
              constant_density: float = CONSTANT_DENSITY) -> DataFrame:
-    """V times the integral of the step function over [0, horizon], per file."""
-    recs = step_records(forcing)
-    lo = F.greatest(F.coalesce(F.col("prev_max"), F.lit(float("-inf"))), F.lit(0.0))
-    hi = F.least(F.col("time"), F.lit(horizon))
-    width = F.greatest(hi - lo, F.lit(0.0))
-    body = recs.groupBy("source_object").agg(F.sum(width * F.col("density")).alias("body"))
-    tail_lo = F.greatest(F.coalesce(F.col("max_time"), F.lit(float("-inf"))), F.lit(0.0))
-    tail = series_tail(forcing).withColumn("tail", F.greatest(F.lit(horizon) - tail_lo, F.lit(0.0)) * F.col("last_density"))
-    return (tail.join(body, "source_object", "left")
-            .select("source_object",
-                    (F.lit(volume) * (F.coalesce(F.col("body"), F.lit(0.0)) + F.col("tail"))).alias("exposure"),
-                    F.lit(volume * constant_density * horizon).alias("exposure_const")))
+    """V times the integral of the step function over [0, horizon], per file.
+
+    Steps of no width within the horizon count nothing, whatever their density."""
+    width = F.least(F.col("t"), F.lit(horizon)) - F.greatest(F.col("prev_max"), F.lit(0.0))
+    files = with_steps(forcing).groupBy("source_object").agg(
+        F.sum(F.when(width > 0, width * F.col("density"))).alias("body"),
+        F.coalesce(F.max("t"), F.lit(0.0)).alias("max_time"), F.max_by("density", "seq").alias("last_density"))
+    rest = F.lit(horizon) - F.greatest(F.col("max_time"), F.lit(0.0))
+    total = F.coalesce("body", F.lit(0.0)) + F.when(rest > 0, rest * F.col("last_density")).otherwise(0.0)
+    return files.select("source_object", (F.lit(volume) * total).alias("exposure"),
+                        F.lit(volume * constant_density * horizon).alias("exposure_const"))
 
 
 def forcing_at(forcing: DataFrame, probes=DEFAULT_PROBES) -> DataFrame:
     """Forward as-of lookup: the density of the earliest record at or after each probe time,
-    else the file's last row. One sort per file instead of a scan per probe."""
-    recs = step_records(forcing).select("source_object", "time", "density", F.lit(0).alias("is_probe"))
-    files = forcing.select("source_object").distinct()
-    probe_rows = files.select("source_object", F.explode(F.array(*[F.lit(float(p)) for p in probes])).alias("time"),
-                              F.lit(None).cast("double").alias("density"), F.lit(1).alias("is_probe"))
-    both = recs.unionByName(probe_rows)
-    w = (Window.partitionBy("source_object").orderBy(F.col("time").desc(), F.col("is_probe").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    looked = both.withColumn("next_density", F.last("density", ignorenulls=True).over(w)).filter("is_probe = 1")
-    return (looked.join(series_tail(forcing), "source_object")
-            .select("source_object", F.col("time").alias("probe"),
-                    F.coalesce("next_density", "last_density").alias("density")))
+    else the file's last row. All probes are looked up in one pass over each file."""
+    def found(probe: float):
+        here = (F.col("t") >= probe) & (F.col("prev_max") < probe) & (F.col("t") > F.col("prev_max"))
+        return F.coalesce(F.max(F.when(here, F.col("density"))), F.max_by("density", "seq"))
+
+    looked = with_steps(forcing).groupBy("source_object").agg(
+        F.array(*(F.struct(F.lit(float(p)).alias("probe"), found(float(p)).alias("density")) for p in probes)).alias("found"))
+    return looked.select("source_object", F.inline("found"))
 
 
 def elapsed_hours(series: DataFrame, fmt: str = "yyyy-MM-dd HH:mm", time_col: str = "recorded_at",
@@ -120,7 +104,7 @@ def elapsed_hours(series: DataFrame, fmt: str = "yyyy-MM-dd HH:mm", time_col: st
     """Hours since the file's first kept line, from formatted timestamps (whole days included)."""
     lines = (series.select("source_object", "line_no", F.col(time_col).alias("stamp"), F.col(density_col).alias("d"))
              .dropDuplicates(LINE_KEY))
-    ts = F.try_to_timestamp(F.col("stamp"), F.lit(fmt))
+    ts = F.try_to_timestamp(F.concat("stamp", F.lit(" +0000")), F.lit(fmt + " xx"))  # UTC in any session
     kept = (lines.filter(~is_missing(F.col("d")) & F.col("stamp").isNotNull())
             .withColumn("ts", ts).filter(F.col("ts").isNotNull())
             .withColumn("us", F.unix_micros("ts")))

@@ -99,6 +99,12 @@ def status_message(current: DataFrame, work: DataFrame) -> DataFrame:
     runs = current.select("uuid", "signal").join(stages, "uuid", "left")
     sig = F.col("signal")
     stage_signal = (F.when(sig == "see_producer", F.col("producer")).when(sig == "see_pre", F.col("fetch")))
+    return explain(runs.withColumn("stage_signal", stage_signal))
+
+
+def explain(runs: DataFrame) -> DataFrame:
+    """Runs (uuid, signal, stage_signal) with the reason for their state and a message for their owner."""
+    sig = F.col("signal")
     reason = (F.when(sig.isNull(), F.lit("jobs_unspecified"))
               .when(sig == "working", F.lit("ok"))
               .when(sig == "job_errors", F.lit("jobs_failed"))
@@ -110,6 +116,6 @@ def status_message(current: DataFrame, work: DataFrame) -> DataFrame:
               .when(F.col("reason") == "jobs_other", sig))
     msg = F.create_map(*[x for k, v in _MESSAGES.items() for x in (F.lit(k), F.lit(v))])
     message = F.concat(msg[F.col("reason")], F.coalesce(F.col("quoted"), F.lit("")))
-    return (runs.withColumn("stage_signal", stage_signal).withColumn("reason", reason)
+    return (runs.withColumn("reason", reason)
             .withColumn("quoted", quoted).withColumn("message", message)
             .select("uuid", "signal", "stage_signal", "reason", "quoted", "message"))

@@ -120,7 +120,9 @@ FIT_SCHEMA = T.StructType([
 
 
 def fit(pairs: DataFrame, start=DEFAULT_RATES, max_iter: int = 800) -> DataFrame:
-    """Calibrate the rates of every pair for series ``ref`` and ``test`` (see numerics.fit_rates)."""
+    """Calibrate the rates of every pair for series ``ref`` and ``test`` (see numerics.fit_rates).
+
+    A pair whose fit breaks off has null rates and distance."""
     rows = pairs.select("source_object", "p_fit", "states", "exposure_const", "exposure")
     start = tuple(float(x) for x in start)
 
@@ -128,8 +130,11 @@ def fit(pairs: DataFrame, start=DEFAULT_RATES, max_iter: int = 800) -> DataFrame
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
-                res = numerics.fit_rates(np.asarray(r.p_fit, dtype=float), int(r.states),
-                                         [float(r.exposure_const), float(r.exposure)], start, max_iter)
+                try:
+                    res = numerics.fit_rates(np.asarray(r.p_fit, dtype=float), int(r.states),
+                                             [float(r.exposure_const), float(r.exposure)], start, max_iter)
+                except (ArithmeticError, ValueError, MemoryError, np.linalg.LinAlgError):
+                    res = [{}, {}]  # without a distance the job counts as failed, and the others go on
                 for series, v in zip(("ref", "test"), res):
                     out.append({"source_object": r.source_object, "series": series, **v})
             yield pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caligus.functions.names import local_name
 from caligus.operators.manifests import DEFAULT_NS
 
 PROV = "http://www.w3.org/ns/prov#"
@@ -95,16 +96,20 @@ def provenance_triples(work: DataFrame, runs: DataFrame, bases: DataFrame, app_v
 def manifest_triples(triples: DataFrame, roots: DataFrame, specs: DataFrame, outcomes: DataFrame,
                      bases: DataFrame, ns: str = DEFAULT_NS) -> DataFrame:
     """The processed manifest per submission: root, tables and jobs copied as ``{node}_processed``,
-    each derived from its submitted form, plus one result node per job, linked to provenance."""
+    each derived from its submitted form, the jobs' scopes as blank nodes, and one result node per
+    job, linked to provenance."""
     tables = triples.filter(F.col("p") == ns + "tables").select("uuid", F.col("o").alias("node"))
     jobs = triples.filter(F.col("p") == ns + "jobs").select("uuid", F.col("o").alias("node"))
     nodes = roots.select("uuid", F.col("root").alias("node")).unionByName(tables).unionByName(jobs).distinct()
-    processed = F.concat(F.col("s"), F.lit("_processed"))
-    keep_o = F.when((F.col("o_kind") == "iri") & F.col("p").isin(ns + "tables", ns + "jobs"),
+    scopes = (triples.filter(F.col("p").startswith(ns + "job_scope_") & (F.col("o_kind") == "bnode"))
+              .join(jobs.withColumnRenamed("node", "s"), ["uuid", "s"], "left_semi").select("uuid", F.col("o").alias("node")))
+    is_scope = F.col("s_kind") == "bnode"
+    processed = F.when(is_scope, F.col("s")).otherwise(F.concat(F.col("s"), F.lit("_processed")))
+    keep_o = F.when((F.col("o_kind") == "iri") & F.col("p").isin(ns + "tables", ns + "jobs", ns + "table"),
                     F.concat(F.col("o"), F.lit("_processed"))).otherwise(F.col("o"))
-    copied = (triples.join(nodes.withColumnRenamed("node", "s"), ["uuid", "s"], "left_semi")
-              .filter(F.col("o_kind") != "bnode")
-              .select("uuid", processed.alias("s"), "p", keep_o.alias("o"), "o_kind", "datatype"))
+    known = F.col("p").startswith(ns + "job_scope_") | (F.col("o_kind") != "bnode")  # no other blank node is copied
+    copied = (triples.join(nodes.unionByName(scopes).distinct().withColumnRenamed("node", "s"), ["uuid", "s"], "left_semi")
+              .filter(known).select("uuid", processed.alias("s"), "p", keep_o.alias("o"), "o_kind", "datatype", "lang"))
     derived = nodes.select("uuid", F.concat("node", F.lit("_processed")).alias("s"),
                            F.lit(PROV + "wasDerivedFrom").alias("p"), F.col("node").alias("o"),
                            F.lit("iri").alias("o_kind"), F.lit(None).cast("string").alias("datatype"))
@@ -113,17 +118,18 @@ def manifest_triples(triples: DataFrame, roots: DataFrame, specs: DataFrame, out
         "uuid", F.concat("root", F.lit("_processed")).alias("s"), F.lit(PROV + "wasGeneratedBy").alias("p"),
         F.concat(b, F.lit("stage_prepare_processing")).alias("o"), F.lit("iri").alias("o_kind"),
         F.lit(None).cast("string").alias("datatype")))
-    res = F.col("result_id")
+    job = F.concat(F.col("source_job"), F.lit("_processed"))
+    res = F.concat(b, F.lit("result_"), local_name(F.col("result_id")))
     results = outcomes.join(bases, "uuid").select("uuid", F.inline(F.array(
         _iri(res, TYPE, F.lit(ns + "Result")),
         _lit(res, ns + "signal", F.col("signal")),
         _lit(res, ns + "output_format", F.col("output_format")),
         _iri(res, ns + "source_job", F.col("source_job")),
-        _iri(F.concat(F.col("source_job"), F.lit("_processed")), ns + "result", res),
+        _iri(job, ns + "result", res),
         _iri(res, PROV + "wasGeneratedBy", F.concat(b, F.lit("stage_runner_processing"))),
     )))
     cols = ["uuid", "s", "p", "o", "o_kind", "datatype"]
-    return (copied.unionByName(derived).unionByName(gen).unionByName(results.select(*cols))
+    return (copied.unionByName(derived.unionByName(gen).unionByName(results.select(*cols)), allowMissingColumns=True)
             .filter(F.col("o").isNotNull()).distinct())
 
 
@@ -137,7 +143,7 @@ def _escape(c):
 
 def _term(c, base):
     """An IRI in prefixed form when a fixed or submission namespace covers it, else <iri>."""
-    expr = F.when(F.lit(False), F.lit(None))
+    expr = F.when(c.startswith("_:"), c)
     safe = r"^[A-Za-z_][A-Za-z0-9_\-]*$"
     for prefix, ns in FIXED_PREFIXES + (("submission", None),):
         nsc = base if ns is None else F.lit(ns)
@@ -152,7 +158,8 @@ def turtle_documents(triples: DataFrame, bases: DataFrame) -> DataFrame:
     s = _term(F.col("s"), F.col("base"))
     p = F.when(F.col("p") == TYPE, F.lit("a")).otherwise(_term(F.col("p"), F.col("base")))
     lit = F.concat(F.lit('"'), _escape(F.col("o")), F.lit('"'),
-                   F.when(F.col("datatype").isNull() | (F.col("datatype") == STRING), F.lit(""))
+                   F.when(F.col("lang").isNotNull(), F.concat(F.lit("@"), F.col("lang")))
+                   .when(F.col("datatype").isNull() | (F.col("datatype") == STRING), F.lit(""))
                    .otherwise(F.concat(F.lit("^^"), _term(F.col("datatype"), F.col("base")))))
     o = F.when(F.col("o_kind") == "literal", lit).otherwise(_term(F.col("o"), F.col("base")))
     lines = t.select("uuid", "base", F.concat_ws(" ", s, p, o, F.lit(".")).alias("line"))

@@ -1,17 +1,17 @@
 """Publishing a batch: result files, archived inputs, minted IRIs, output names and ledger rows.
 
-Sinks are Parquet tables under a store folder. Each batch appends its own ``batch_id``
-partition once; a replayed batch whose partition is committed adds nothing, and readers take the
-latest row per key across batches. Nothing is ever deleted.
+Sinks are append-only tables under a store folder (see ``stores``); readers take the latest row
+per key across batches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caligus import session
 from caligus.functions.names import INDEX_FILE, content_md5, local_name
+from caligus.operators.stores import append, append_new, read_store
 
 STAGES = ("monitor", "fetch", "producer", "runner", "prepare")
 DEFAULT_BASE = "https://data.example.net/submissions/"
@@ -29,24 +29,6 @@ def result_files(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn("file_name", fname).withColumn("path", F.concat("uuid", F.lit("/"), "file_name"))
 
 
-def read_store(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def append_batch(df: DataFrame, path: str, batch_id) -> None:
-    """Append ``df`` as batch ``batch_id`` of a store partitioned by batch_id, once.
-
-    A batch whose partition is already committed is left as it is, so replaying a batch (after a
-    failure, or a stream restart) neither duplicates nor deletes rows."""
-    stored = read_store(df.sparkSession, path)
-    if stored is not None and not stored.filter(F.col("batch_id") == F.lit(batch_id)).isEmpty():
-        return
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
-
-
 def publish_results(outcomes: DataFrame, contents: DataFrame, store_path: str, batch_id: str) -> DataFrame:
     """Store contents of working results whose checksum differs from the stored file at that path."""
     spark = outcomes.sparkSession
@@ -54,16 +36,14 @@ def publish_results(outcomes: DataFrame, contents: DataFrame, store_path: str, b
     files = files.withColumn("md5", F.when(F.col("contents").isNotNull(), content_md5(F.col("contents"))))
     stored = read_store(spark, store_path)
     if stored is not None:
-        latest = (stored.filter(F.col("batch_id") != batch_id)
-                  .groupBy("path").agg(F.max_by("md5", "batch_id").alias("stored_md5")))
+        latest = stored.groupBy("path").agg(F.max_by("md5", "written_at").alias("stored_md5"))
         files = files.join(latest, "path", "left")
     else:
         files = files.withColumn("stored_md5", F.lit(None).cast("string"))
     written = ((F.col("signal") == "working") & F.col("contents").isNotNull()
                & ~F.coalesce(F.col("stored_md5") == F.col("md5"), F.lit(False)))
-    files = files.withColumn("written", written)
-    append_batch(files.filter("written").select("uuid", "job_id", "path", "file_name", "md5", "contents"),
-                 store_path, batch_id)
+    files = session.cut_lineage(files.withColumn("written", written), "published")  # judged before the store changes
+    append(files.filter("written").select("uuid", "job_id", "path", "file_name", "md5", "contents"), store_path, batch_id)
     return files.select("uuid", "job_id", "signal", "file_name", "path", "written")
 
 
@@ -78,10 +58,10 @@ def archive_inputs(objects: DataFrame, runs: DataFrame, store_path: str, batch_i
              .select("uuid", "file", F.concat("uuid", F.lit("/"), "file").alias("path"),
                      F.col("v.generation").alias("generation"), F.col("v.md5_hash").alias("md5_hash"),
                      F.col("v.name").alias("source_name")))
-    append_batch(files, store_path, batch_id)
+    append_new(files, store_path, batch_id, ["uuid", "path", "generation"])
     archived = spark.read.parquet(store_path)
     latest = (archived.groupBy("uuid", "path")
-              .agg(F.max_by(F.struct("file", "generation", "md5_hash"), F.struct("batch_id", "generation")).alias("v")))
+              .agg(F.max_by(F.struct("file", "generation", "md5_hash"), F.struct("generation", "written_at")).alias("v")))
     return latest.join(files.select("uuid", "path"), ["uuid", "path"], "left_semi").select(
         "uuid", F.col("v.file").alias("file"), "path", F.col("v.generation").alias("generation"),
         F.col("v.md5_hash").alias("md5_hash"))
@@ -151,7 +131,7 @@ def ledger_rows(admitted: DataFrame, runs: DataFrame, indexes: DataFrame, resour
 
 
 def write_ledger(rows: DataFrame, store_path: str, batch_id: str) -> None:
-    append_batch(rows, store_path, batch_id)
+    append_new(rows, store_path, batch_id, ["uuid", "start_time_unix"])
 
 
 def ledger_with_batches(ledger: DataFrame, store_path: str) -> DataFrame:
@@ -159,4 +139,4 @@ def ledger_with_batches(ledger: DataFrame, store_path: str) -> DataFrame:
     stored = read_store(spark, store_path)
     if stored is None:
         return ledger
-    return ledger.unionByName(stored.drop("batch_id"), allowMissingColumns=True)
+    return ledger.unionByName(stored.drop("batch_id", "written_at"), allowMissingColumns=True)

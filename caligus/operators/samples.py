@@ -71,12 +71,20 @@ def drop_missing(cells: DataFrame, value: str = "value") -> DataFrame:
     return cells.filter(~is_missing(F.col(value)))
 
 
+def parsed_lines(samples: DataFrame, header: str = COUNT_HEADER, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct lines with ``missing`` and the parsed count (null when missing or malformed).
+
+    Cells are parsed first, so that numbers are shuffled and not texts."""
+    cell = F.col(header_column(header))
+    missing = is_missing(cell)
+    return (samples.select("source_object", "line_no", missing.alias("missing"),
+                           F.when(~missing, parse_integer(cell)).alias("count"), *extra)
+            .dropDuplicates(LINE_KEY))
+
+
 def count_lines(samples: DataFrame, header: str = COUNT_HEADER, extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct non-missing lines with their parsed count (null when malformed)."""
-    col = header_column(header)
-    lines = (samples.select("source_object", "line_no", F.col(col).alias("value"), *extra)
-             .dropDuplicates(LINE_KEY))
-    return drop_missing(lines).withColumn("count", parse_integer(F.col("value")))
+    return parsed_lines(samples, header, extra).filter("not missing").drop("missing")
 
 
 def cage_histogram(lines: DataFrame, cage: str | None = "cage_number") -> DataFrame:
@@ -95,9 +103,13 @@ def strict_cast_status(hist: DataFrame) -> DataFrame:
 
 
 def strict_cast(samples: DataFrame, header: str = COUNT_HEADER) -> DataFrame:
-    """Per file: counts of non-missing and malformed cells; any malformed cell fails the file."""
-    hist = cage_histogram(count_lines(samples, header), cage=None)
-    return strict_cast_status(hist).select("source_object", F.col("n_rows").cast("long"), "n_bad", "signal")
+    """Per file with any line: its non-missing and malformed cells. A malformed cell fails the file, as
+    does having no cell at all."""
+    files = parsed_lines(samples, header).groupBy("source_object").agg(
+        F.count(F.when(~F.col("missing"), 1)).alias("n_rows"),
+        F.count(F.when(~F.col("missing") & F.col("count").isNull(), 1)).alias("n_bad"))
+    working = (F.col("n_bad") == 0) & (F.col("n_rows") > 0)
+    return files.withColumn("signal", F.when(working, F.lit("working")).otherwise(F.lit("job_failure")))
 
 
 def working_histogram(hist: DataFrame) -> DataFrame:

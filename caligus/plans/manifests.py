@@ -27,13 +27,16 @@ class ManifestGraphs:
     The parse runs once (Python tasks, one document per row) and is checkpointed, since every
     check reads it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, ns: str = NS):
+    def __init__(self, spark: SparkSession, data_dir: str, ns: str = NS, only: DataFrame | None = None):
+        """``only``: read, parse and check just the submissions with these uuids."""
         self.t = Tables(spark, data_dir)
         self.ns = ns
+        self.only = only
 
     @cached_property
     def objects(self) -> DataFrame:
-        return ob.valid_objects(self.t.bucket_listing)
+        objects = ob.valid_objects(self.t.bucket_listing)
+        return objects if self.only is None else objects.join(self.only.select("uuid"), "uuid", "left_semi")
 
     @cached_property
     def index_docs(self) -> DataFrame:

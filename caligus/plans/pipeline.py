@@ -2,8 +2,9 @@
 
 A ``Batch`` derives every stage lazily from the input tables of one data folder. Stages that
 feed several sinks (fits, job outcomes with their run times) are materialised once as a
-table in the shared folder. Sinks live under one store folder, each batch appended once as its
-own ``batch_id`` partition, and the ledger is written last, so a replayed batch changes nothing.
+table in the shared folder. Sinks live under one store folder that successive runs share, and the
+ledger is written last: a finished submission isn't admitted again, and one that a failed run left
+unfinished is.
 
 Each public function takes (spark, data_dir) and returns a DataFrame.
 """
@@ -11,6 +12,7 @@ Each public function takes (spark, data_dir) and returns a DataFrame.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,19 +28,26 @@ from caligus.operators import manifests as mf
 from caligus.operators import objects as ob
 from caligus.operators import provenance as pv
 from caligus.operators import publication as pb
+from caligus.operators.stores import append_new, read_store
 from caligus.plans.manifests import ManifestGraphs
+from caligus.sources.tables import Tables
 
 
 class Batch:
+    """The steps of one batch over a data folder, each derived once.
+
+    By default the steps cover every submission, as single steps do that are run on their own. With
+    ``own_only`` everything after admission is restricted to the submissions the batch admits."""
+
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None,
-                 only: DataFrame | None = None):
-        """``only``: restrict the batch to these submission uuids (a micro-batch of admissions)."""
+                 only: DataFrame | None = None, own_only: bool = False):
+        """``only``: admit just these uuids (those of a micro-batch)."""
         self.spark = spark
-        self.g = ManifestGraphs(spark, data_dir)
-        self.t = self.g.t
+        self.t = Tables(spark, data_dir)
         self.only = only
         self.store = store_dir or session.fresh_dir(spark, "batch")
-        self.batch_id = batch_id or hashlib.sha1(data_dir.encode()).hexdigest()[:16]
+        self.batch_id = batch_id or uuid.uuid4().hex[:16]
+        self.g = ManifestGraphs(spark, data_dir, only=self.admitted if own_only else None)
 
     def path(self, name: str) -> str:
         return f"{self.store}/{name}"
@@ -49,15 +58,15 @@ class Batch:
 
     @cached_property
     def admitted(self) -> DataFrame:
-        """Submissions of this batch: new UUIDs with an index (stored ledger batches of other ids block too)."""
+        """Submissions with an index that neither the ledger table nor the store's ledger has."""
         ledger = self.t.run_ledger.select("uuid")
-        stored = pb.read_store(self.spark, self.path("ledger"))
+        stored = read_store(self.spark, self.path("ledger"))
         if stored is not None:
-            ledger = ledger.unionByName(stored.filter(F.col("batch_id") != self.batch_id).select("uuid"))
-        admitted = ob.intake_submissions(self.objects, ledger)
+            ledger = ledger.unionByName(stored.select("uuid"))
+        admitted = ob.intake_submissions(ob.valid_objects(self.t.bucket_listing), ledger)
         if self.only is not None:
             admitted = admitted.join(self.only.select("uuid"), "uuid", "left_semi")
-        return admitted
+        return session.cut_lineage(admitted, "admitted")  # stays the same once the ledger is written
 
     @cached_property
     def index_names(self) -> DataFrame:
@@ -101,8 +110,7 @@ class Batch:
     def bases(self) -> DataFrame:
         idx = self.g.indexes
         ok = F.col("signal") == "working"
-        return idx.select("uuid", F.when(ok, F.col("base_prefix")).otherwise(
-            F.concat(F.lit(pb.DEFAULT_BASE), F.col("uuid"), F.lit("/"))).alias("base"))
+        return idx.select("uuid", F.when(ok, F.col("base_prefix")).otherwise(F.lit(pb.DEFAULT_BASE)).alias("base"))
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
@@ -202,7 +210,7 @@ def write_processed_manifests(spark: SparkSession, data_dir: str, out_dir: str |
     runs, _ = _runs_of_history(g.t)
     prov = pv.provenance_triples(g.t.stage_log.join(working, "uuid", "left_semi"), runs.join(working, "uuid", "left_semi"),
                                  bases, _app_version(spark))
-    docs = pv.turtle_documents(graph.unionByName(prov), bases)
+    docs = pv.turtle_documents(graph.unionByName(prov, allowMissingColumns=True), bases)
     names = idx.select("uuid", pb.processed_manifest_name(F.col("ttl_name"), F.col("uuid"), F.lit(True)).alias("file"))
     out = docs.join(names, "uuid").select("uuid", "file", "document")
     path = out_dir or session.fresh_dir(spark, "processed_manifests")
@@ -231,32 +239,55 @@ def report(b: Batch, prefix: str = pb.DEFAULT_LINK_PREFIX, zone: str = "GB-Eire"
                   "table_id", "title", "resource_path", "schema_path_ttl", "extant"))).alias("tables")))
     files = pb.result_files(b.outcomes).join(b.published.select("uuid", "job_id", "written"), ["uuid", "job_id"], "left")
     full = F.col("signal").isin("working", "ignored")
-    jobs = (files.groupBy("uuid").agg(F.array_sort(F.collect_list(F.struct(
+    scopes = b.g.scopes.groupBy("uuid", "job_id").agg(F.array_sort(F.collect_list(F.struct(
+        "rank", "role", "column", F.col("variable_curie").alias("variable")))).alias("scopes"))
+    jobs = (files.join(scopes, ["uuid", "job_id"], "left").groupBy("uuid").agg(F.array_sort(F.collect_list(F.struct(
         "job_id", "signal",
         F.when(full, F.col("job_type")).alias("job_type"),
-        F.when(F.col("signal") == "working", link(F.col("file_name"))).alias("result_link")))).alias("jobs")))
+        F.when(F.col("signal") == "working", link(F.col("file_name"))).alias("result_link"),
+        F.when(full, F.col("scopes")).alias("scopes")))).alias("jobs")))
     manifest = b.g.indexes.select("uuid", pb.processed_manifest_name(
         F.col("ttl_name"), F.col("uuid"), F.col("signal") == "working").alias("manifest_file"))
-    runs = b.runs.join(b.admitted.select("uuid", "owner", "admitted_at"), "uuid")
+    told = lg.explain(b.runs.select("uuid", "signal", "stage_signal")).select("uuid", "reason", "message")
+    ended = b.ledger_rows.select("uuid", format_time(F.col("end_time_unix"), zone, tz).alias("ended"))
+    runs = (b.runs.join(b.admitted.select("uuid", "owner", "admitted_at"), "uuid")
+            .join(told, "uuid", "left").join(ended, "uuid", "left"))
     shown = F.col("signal").isin("working", "job_errors")
     return (runs.join(manifest, "uuid", "left").join(tables, "uuid", "left").join(jobs, "uuid", "left")
             .select("uuid", "owner", "signal", "stage_signal", "n_jobs", "n_failed",
-                    format_time(F.unix_seconds("admitted_at"), zone, tz).alias("admitted"),
+                    format_time(F.unix_seconds("admitted_at"), zone, tz).alias("admitted"), "ended", "reason", "message",
                     link(F.col("manifest_file")).alias("manifest_link"),
                     F.when(shown, F.col("tables")).alias("tables"),
                     F.when(shown, F.col("jobs")).otherwise(F.transform("jobs", lambda j: F.struct(
                         j["job_id"].alias("job_id"), j["signal"].alias("signal"),
-                        F.lit(None).cast("string").alias("job_type"),
-                        F.lit(None).cast("string").alias("result_link")))).alias("jobs")))
+                        F.when(F.lit(False), j["job_type"]).alias("job_type"),
+                        F.when(F.lit(False), j["result_link"]).alias("result_link"),
+                        F.when(F.lit(False), j["scopes"]).alias("scopes")))).alias("jobs")))
+
+
+def store_of(spark: SparkSession, data_dir: str) -> str:
+    """The store that every run over a data folder uses unless it is given another."""
+    return session.work_dir(spark, "stores", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
 def process_submissions_batch(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                               batch_id: str | None = None) -> DataFrame:
-    """Admit, fetch, check, run, publish results, archive inputs, write provenance and the
-    report, and write the ledger last. Returns the current ledger rows of this batch's submissions."""
-    b = Batch(spark, data_dir, store_dir, batch_id)
-    current = process_batch(b)
-    return current.join(b.admitted.select("uuid"), "uuid", "left_semi").drop("recorded_at")
+    """Admit new submissions, fetch, check and run them, publish results, archive inputs, write provenance
+    and the report, and write the ledger last. Returns the current ledger rows of all submissions that
+    runs with this store have processed."""
+    b = Batch(spark, data_dir, store_dir or store_of(spark, data_dir), batch_id, own_only=True)
+    if not b.admitted.isEmpty():
+        process_batch(b)
+    return processed(spark, b.t.run_ledger, b.store)
+
+
+def processed(spark: SparkSession, ledger: DataFrame, store: str) -> DataFrame:
+    """Current ledger rows of the submissions in the store's ledger."""
+    stored = read_store(spark, f"{store}/ledger")
+    if stored is None:
+        return ledger.drop("recorded_at").limit(0)
+    current = lg.ledger_current(pb.ledger_with_batches(ledger, f"{store}/ledger"))
+    return current.join(stored.select("uuid").distinct(), "uuid", "left_semi").drop("recorded_at")
 
 
 def process_batch(b: Batch) -> DataFrame:
@@ -269,20 +300,22 @@ def process_batch(b: Batch) -> DataFrame:
     runs = b.ledger_rows.select("uuid", "signal", F.timestamp_seconds("start_time_unix").alias("started_at"),
                                 F.col("recorded_at").alias("ended_at"))
     prov = pv.provenance_triples(_batch_work(b), runs, b.bases, _app_version(spark))
-    docs = pv.turtle_documents(graph.unionByName(prov), b.bases)
-    pb.append_batch(docs, f"{store}/processed_manifests", b.batch_id)
-    pb.append_batch(report(b), f"{store}/report", b.batch_id)
+    docs = pv.turtle_documents(graph.unionByName(prov, allowMissingColumns=True), b.bases)
+    append_new(docs, f"{store}/processed_manifests", b.batch_id, ["uuid"])
+    append_new(report(b), f"{store}/report", b.batch_id, ["uuid"])
     return b.write_ledger()
 
 
 def _batch_work(b: Batch) -> DataFrame:
     """The work log of this batch: one entry per stage reached, the failing stage last."""
     r = b.runs.join(b.admitted.select("uuid", "index_name", "admitted_at"), "uuid")
+    r = r.join(b.g.indexes.select("uuid", "ttl_name"), "uuid", "left")
     now = F.current_timestamp()
     fetch_sig = F.when(F.col("signal") == "see_pre", F.col("stage_signal")).otherwise(F.lit("working"))
     prod_sig = F.when(F.col("signal") == "see_producer", F.col("stage_signal")).otherwise(F.lit("working"))
     run_sig = F.when(F.col("signal") == "job_errors", F.lit("job_errors")).otherwise(F.lit("working"))
-    ttl = F.concat(F.regexp_replace("index_name", r"[^/]*$", ""), F.lit("manifest.ttl"))
+    named = F.coalesce("ttl_name", F.lit("manifest.ttl"))
+    ttl = F.concat(F.regexp_replace("index_name", r"[^/]*$", ""), named)
     def stage(seq: int, name: str, sig, inputs, reached):
         return F.struct(F.lit(seq).alias("seq"), F.lit(name).alias("stage"), sig.alias("sig"),
                         F.array(inputs).alias("inputs"), reached.alias("reached"))

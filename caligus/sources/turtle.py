@@ -27,6 +27,11 @@ class TurtleError(ValueError):
     pass
 
 
+#: Characters that may start a name, and those that may follow, as the Turtle grammar has them.
+NAME_START = (r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C-\u200D\u2070-\u218F"
+              r"\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\U00010000-\U000EFFFF")
+NAME_REST = NAME_START + r"0-9_\u00B7\u0300-\u036F\u203F-\u2040"
+
 _TOKEN = re.compile(r"""
     (?P<ws>[ \t\r\n]+|\#[^\r\n]*)
   | (?P<iri><[^<>"{}|^`\\\x00-\x20]*(?:\\[uU][0-9A-Fa-f]+[^<>"{}|^`\\\x00-\x20]*)*>)
@@ -35,13 +40,13 @@ _TOKEN = re.compile(r"""
   | (?P<directive>@prefix\b|@base\b)
   | (?P<lang>@[A-Za-z]+(?:-[A-Za-z0-9]+)*)
   | (?P<dtype>\^\^)
-  | (?P<bnode>_:[A-Za-z0-9_](?:[A-Za-z0-9_.\-]*[A-Za-z0-9_\-])?)
+  | (?P<bnode>_:[START0-9_](?:[REST.\-]*[REST\-])?)
   | (?P<num>[+-]?(?:[0-9]+\.[0-9]*[eE][+-]?[0-9]+|\.[0-9]+[eE][+-]?[0-9]+|[0-9]+[eE][+-]?[0-9]+|[0-9]*\.[0-9]+|[0-9]+))
-  | (?P<pname>(?:[A-Za-z][A-Za-z0-9_.\-]*)?:(?:(?:[A-Za-z0-9_:]|%[0-9A-Fa-f]{2}|\\[-_~.!$&'()*+,;=/?\#@%])
-              (?:(?:[A-Za-z0-9_.:\-]|%[0-9A-Fa-f]{2}|\\[-_~.!$&'()*+,;=/?\#@%])*(?:[A-Za-z0-9_:\-]|%[0-9A-Fa-f]{2}|\\[-_~.!$&'()*+,;=/?\#@%]))?)?)
+  | (?P<pname>(?:[START](?:[REST.\-]*[REST\-])?)?:(?:(?:[START0-9_:]|%[0-9A-Fa-f]{2}|\\[-_~.!$&'()*+,;=/?\#@%])
+              (?:(?:[REST.:\-]|%[0-9A-Fa-f]{2}|\\[-_~.!$&'()*+,;=/?\#@%])*(?:[REST:\-]|%[0-9A-Fa-f]{2}|\\[-_~.!$&'()*+,;=/?\#@%]))?)?)
   | (?P<word>[A-Za-z]+)
   | (?P<punct>[.;,\[\]()])
-""", re.VERBOSE)
+""".replace("START", NAME_START).replace("REST", NAME_REST), re.VERBOSE)
 
 _ESCAPES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
 
@@ -234,7 +239,7 @@ class _Parser:
             k2, v2 = self.peek()
             if k2 == "lang":
                 self.take()
-                return ("literal", text, RDF_LANG_STRING, v2[1:].lower())
+                return ("literal", text, RDF_LANG_STRING, v2[1:])
             if k2 == "dtype":
                 self.take()
                 k3, v3 = self.take()

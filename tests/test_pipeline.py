@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import frames
-from caligus.operators import numerics
+from caligus.operators import numerics, provenance, publication, stores
 from caligus.plans import pipeline, streams, streams_sql
+from caligus.sources import turtle
 from caligus.streaming.admission import admit_stream
 from caligus.streaming.pipeline import process_stream
 from store import T0, Store, density_job, ignore_job, manifest
@@ -121,29 +122,101 @@ def test_result_document(spark, folder):
     assert all(abs(fit["totals"][str(n)] - q[n]) < 1e-9 for n in range(24) if q[n] > 0)
 
 
-def test_batch_replay_is_idempotent(spark, folder, tmp_path):
+def test_runs_on_one_store_go_on_from_each_other(spark, folder, tmp_path):
     store = str(tmp_path / "store")
-    one = {r.uuid: r.signal for r in pipeline.process_submissions_batch(spark, folder, store, "b1").collect()}
-    two = {r.uuid: r.signal for r in pipeline.process_submissions_batch(spark, folder, store, "b1").collect()}
-    assert one == two and U["finished"] not in one and one[U["no_manifest"]] == "see_producer"
-    third = pipeline.process_submissions_batch(spark, folder, store, "b2").collect()
-    assert third == []  # everything is in the ledger now
-    ledger = spark.read.parquet(store + "/ledger")
-    assert ledger.groupBy("uuid").count().filter("count > 1").count() == 0
+    run = lambda batch: {r.uuid: r.signal for r in pipeline.process_submissions_batch(spark, folder, store, batch).collect()}
+    tables = ("ledger", "results", "contents", "archive", "report", "processed_manifests")
+    sizes = lambda: [spark.read.parquet(f"{store}/{t}").count() for t in tables]
+    one, before = run("b1"), sizes()
+    assert U["finished"] not in one and one[U["no_manifest"]] == "see_producer"
+    assert run("b1") == one and run("b2") == one and sizes() == before
+
+
+def test_rows_of_a_repeated_batch_name_are_kept(spark, tmp_path):
+    path = str(tmp_path / "store")
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "v int")
+    stores.append_new(rows(1, 2), path, "same", ["v"])
+    stores.append_new(rows(2, 3, None), path, "same", ["v"])
+    stores.append_new(rows(None), path, "same", ["v"])
+    assert sorted(str(r.v) for r in spark.read.parquet(path).collect()) == ["1", "2", "3", "None"]
+
+
+def test_a_batch_reads_only_its_own_submissions(spark, folder, tmp_path):
+    only = spark.createDataFrame([(U["ignored"],), (U["finished"],)], "uuid string")
+    batch = pipeline.Batch(spark, folder, str(tmp_path / "store"), only=only, own_only=True)
+    assert {r.uuid for r in batch.g.parsed.select("uuid").distinct().collect()} == {U["ignored"]}
+    assert {r.uuid for r in batch.outcomes.collect()} == {U["ignored"]}
+
+
+def test_results_return_to_earlier_contents(spark, tmp_path):
+    path = str(tmp_path / "results")
+    outcome = spark.createDataFrame([("u", "j", "working", "x/r", "text/json", "stem")],
+                                    "uuid string, job_id string, signal string, result_id string, output_format string, stem string")
+    written = []
+    for text in ("a", "a", "b", "a", "b"):
+        contents = spark.createDataFrame([("u", "j", text)], "uuid string, job_id string, contents string")
+        written.append(publication.publish_results(outcome, contents, path, "same").collect()[0].written)
+    assert written == [True, False, True, True, True]
+
+
+def test_archive_keeps_the_highest_generation(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    runs = spark.createDataFrame([("u", "working"), ("v", "see_pre")], "uuid string, signal string")
+    for batch, rows in (("z", [("u", "f", 1, "one", "n"), ("v", "f", 1, "x", "n")]), ("a", [("u", "f", 1, "one", "n"), ("u", "f", 2, "two", "n")])):
+        objects = spark.createDataFrame(rows, "uuid string, file string, generation long, md5_hash string, name string")
+        got = publication.archive_inputs(objects, runs, path, batch).collect()
+    assert [(r.uuid, r.generation, r.md5_hash, r.path) for r in got] == [("u", 2, "two", "u/f")]
 
 
 def test_stream_admits_once_and_leaves_late_files_out(spark, folder, tmp_path):
     ledger = spark.read.parquet(folder + "/run_ledger.parquet")
     out, ck = str(tmp_path / "adm"), str(tmp_path / "ck")
-    first = {r.uuid: r for r in admit_stream(spark, folder, ledger, out, ck, glob="bucket_listing*.parquet").collect()}
+    first = {r.uuid: r for r in admit_stream(spark, folder, ledger, out, ck).collect()}
     assert U["finished"] not in first and U["late"] in first
     assert "late_notes.csv" not in first[U["late"]].files
-    again = admit_stream(spark, folder, ledger, out, ck, glob="bucket_listing*.parquet").collect()
-    assert len(again) == len(first)
-    fresh_ck = admit_stream(spark, folder, ledger, out, str(tmp_path / "ck2"), glob="bucket_listing*.parquet").collect()
+    assert len(admit_stream(spark, folder, ledger, out, ck).collect()) == len(first)
+    fresh_ck = admit_stream(spark, folder, ledger, out, str(tmp_path / "ck2")).collect()
     assert sorted(r.uuid for r in fresh_ck) == sorted(first)
 
 
+def test_admission_does_not_depend_on_arrival(spark, folder, tmp_path):
+    ledger = spark.read.parquet(folder + "/run_ledger.parquet")
+    expected = sorted(map(tuple, admit_stream(spark, folder, ledger, str(tmp_path / "all")).collect()))
+    listing = spark.read.parquet(folder + "/bucket_listing.parquet")
+    for k, order in enumerate((F.asc("listed_at"), F.desc("listed_at"), F.asc(F.md5("object_id")))):
+        parts = str(tmp_path / f"parts{k}")  # the listing as a folder of part files, read one by one
+        listing.repartitionByRange(5, order).write.parquet(parts + "/bucket_listing.parquet")
+        out = str(tmp_path / f"out{k}")
+        got = admit_stream(spark, parts, ledger, out, max_files=1)
+        assert sorted(map(tuple, got.collect())) == expected
+        listing.limit(3).write.parquet(parts + "/bucket_listing_more.parquet")  # a restart with rows seen before
+        assert sorted(map(tuple, admit_stream(spark, parts, ledger, out, max_files=1).collect())) == expected
+
+
+def test_report_says_what_became_of_each_submission(spark, folder):
+    rows = {r.uuid: r for r in pipeline.submission_report(spark, folder).collect()}
+    good, failed, bad = rows[U["density"]], rows[U["bad_count"]], rows[U["no_manifest"]]
+    assert good.reason == "ok" and good.ended and [s.column for s in good.jobs[0].scopes] != []
+    assert good.jobs[0].result_link.endswith(f"{U['density']}/result_density_job_d_processed.json")
+    assert failed.reason == "jobs_failed" and failed.jobs[0].signal == "job_failure" and failed.jobs[0].scopes is None
+    assert bad.signal == "see_producer" and bad.reason.startswith("manifest") and bad.message and bad.tables is None
+
+
+def test_processed_manifest_reads_back(spark, folder):
+    batch = pipeline.Batch(spark, folder)
+    graph = batch.manifest_graph().filter(F.col("uuid") == U["density"])
+    rows = graph.collect()
+    assert not [r for r in rows if r.s == r.o]
+    base = f"https://data.example.net/submissions/{U['density']}/"
+    job, result = base + "job_d_processed", base + "result_job_d_processed"
+    assert (job, result) in {(r.s, r.o) for r in rows if r.p.endswith("/result")}
+    scopes = [r for r in rows if "job_scope_" in r.p]
+    assert len(scopes) == 3 and {r.s for r in scopes} == {job}
+    document = provenance.turtle_documents(graph, batch.bases).collect()[0].document
+    read = turtle.parse_turtle(document, base)
+    assert len(set(map(str, read[0] if isinstance(read, tuple) else read))) == len(rows)
+
+
 def test_stream_equals_batch(spark, folder, tmp_path):
     batch = {r.uuid: r.signal for r in pipeline.process_submissions_batch(spark, folder, str(tmp_path / "b")).collect()}
     stream = {r.uuid: r.signal for r in process_stream(spark, folder, str(tmp_path / "s")).collect()}
