@@ -81,7 +81,8 @@ def test_bad_cell_fails_file(spark):
     rows = [("o/20240101/u/a.csv", 2, "1", "3"), ("o/20240101/u/a.csv", 3, "1", "3.0"),
             ("o/20240101/u/b.csv", 2, "1", "4"), ("o/20240101/u/c.csv", 2, "1", "NA")]
     status = {r.source_object: (r.n_rows, r.n_bad, r.signal) for r in smp.strict_cast(_samples(spark, rows)).collect()}
-    assert status == {"o/20240101/u/a.csv": (2, 1, "job_failure"), "o/20240101/u/b.csv": (1, 0, "working")}
+    assert status == {"o/20240101/u/a.csv": (2, 1, "job_failure"), "o/20240101/u/b.csv": (1, 0, "working"),
+                      "o/20240101/u/c.csv": (0, 0, "job_failure")}  # a file of missing cells only has a row too
     assert {r.source_object for r in smp.count_histogram(_samples(spark, rows)).collect()} == {"o/20240101/u/b.csv"}
 
 
@@ -90,6 +91,11 @@ def _forcing(spark, rows, so="o/20240101/u/density_1.csv"):
                                  "source_object string, line_no long, time string, density string, recorded_at string")
 
 
+def test_infinite_density_outside_the_horizon_counts_nothing(spark):
+    e = fc.exposure(fc.scan_forcing(_forcing(spark, [(0, "inf"), (168, 0.1), (200, "inf")]))).collect()[0]
+    assert abs(e.exposure - 168.0) < 1e-9
+
+
 def test_step_function_takes_next_value(spark):
     series = fc.scan_forcing(_forcing(spark, [(0, 0.1), (24, 0.2), (36, 0.0), (96, 0.2), (112, 0.1)]))
     e = fc.exposure(series).collect()[0]
