@@ -73,39 +73,28 @@ def downsample(support: DataFrame, n: int = 5) -> DataFrame:
             .agg(F.sum(F.coalesce(F.try_element_at(F.col("hist"), F.col("bin")), F.lit(0))).cast("long").alias("freq")))
 
 
-def emd_on_support(df: DataFrame, keys: list[str], x: str = "x", p: str = "p", q: str = "q") -> DataFrame:
-    """Earth mover's distance per key between weights p and q given on the union of supports:
-    the sum over consecutive support points of |P - Q| times the gap."""
-    w = Window.partitionBy(*keys).orderBy(x)
-    cum = Window.partitionBy(*keys).orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = (df.withColumn("cdiff", F.sum(F.col(p) - F.col(q)).over(cum))
-            .withColumn("gap", F.lead(x).over(w) - F.col(x)))
-    return gaps.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.abs("cdiff") * F.col("gap")), F.lit(0.0)).alias("dist"))
-
-
 def cage_vs_file(cage_hist: DataFrame) -> DataFrame:
-    """For each (file, cage): every count of the file with the cage's share p and the file's q."""
-    file_hist = (cage_hist.groupBy("source_object", "count").agg(F.sum("freq").alias("fq")))
-    file_n = file_hist.groupBy("source_object").agg(F.sum("fq").alias("n_file"))
-    cages = cage_hist.groupBy("source_object", "cage_number").agg(F.sum("freq").alias("n_cage"))
-    return (cages.join(file_hist, "source_object")
-            .join(file_n, "source_object")
-            .join(cage_hist.select("source_object", "cage_number", "count", "freq"),
-                  ["source_object", "cage_number", "count"], "left")
-            .select("source_object", F.col("cage_number").alias("cage"), "count", "n_cage",
-                    (F.coalesce(F.col("freq"), F.lit(0)) / F.col("n_cage")).alias("p"),
-                    (F.col("fq") / F.col("n_file")).alias("q")))
+    """Per (file, cage): n_obs and ``support``, the file's counts in order with the cage's share p and the file's q."""
+    cages = cage_hist.groupBy("source_object", "cage_number").agg(
+        F.sum("freq").cast("long").alias("n_obs"), F.map_from_entries(F.collect_list(F.struct("count", "freq"))).alias("own"))
+    files = cage_hist.groupBy("source_object", "count").agg(F.sum("freq").alias("freq")).groupBy("source_object").agg(
+        F.sum("freq").alias("n_file"), F.sort_array(F.collect_list(F.struct("count", "freq"))).alias("all"))
+    share = F.transform("all", lambda x: F.struct(
+        x["count"].alias("count"), (F.coalesce(F.try_element_at("own", x["count"]), F.lit(0)) / F.col("n_obs")).alias("p"),
+        (x["freq"] / F.col("n_file")).alias("q")))
+    return cages.join(files, "source_object").select("source_object", F.col("cage_number").alias("cage"), "n_obs", share.alias("support"))
 
 
 def cage_wasserstein(cage_hist: DataFrame) -> DataFrame:
-    pq = cage_vs_file(cage_hist)
-    dist = emd_on_support(pq, ["source_object", "cage"], x="count")
-    n = pq.groupBy("source_object", "cage").agg(F.first("n_cage").cast("long").alias("n_obs"))
-    return n.join(dist, ["source_object", "cage"]).select("source_object", "cage", "n_obs", "dist")
+    """Earth mover's distance of each cage from its file: between neighbouring counts, the difference of
+    the shares up to there has to be moved."""
+    start = F.struct(F.col("support")[0]["count"].alias("at"), F.lit(0.0).alias("ahead"), F.lit(0.0).alias("dist"))
+    moved = F.aggregate("support", start, lambda acc, x: F.struct(
+        x["count"].alias("at"), (acc["ahead"] + x["p"] - x["q"]).alias("ahead"),
+        (acc["dist"] + F.abs(acc["ahead"]) * (x["count"] - acc["at"])).alias("dist")))
+    return cage_vs_file(cage_hist).select("source_object", "cage", "n_obs", moved["dist"].alias("dist"))
 
 
 def cage_l2(cage_hist: DataFrame) -> DataFrame:
-    pq = cage_vs_file(cage_hist)
-    return (pq.groupBy("source_object", "cage")
-            .agg(F.sqrt(F.sum(F.pow(F.col("p") - F.col("q"), 2))).alias("dist")))
+    squares = F.aggregate("support", F.lit(0.0), lambda acc, x: acc + F.pow(x["p"] - x["q"], 2))
+    return cage_vs_file(cage_hist).select("source_object", "cage", F.sqrt(squares).alias("dist"))

@@ -1,13 +1,14 @@
 """Running checked jobs: the density job for every bound job at once, routing and signals.
 
-Each density job names a count file and column and a forcing file and columns. The job's rows
-are selected from the stored sampling and forcing tables by a join on the file name, and the
-cell is picked by the bound CSV header per row; from there the job key takes the place of the
-file key and the same histogram, exposure and fitting operators apply.
+Each density job names a count file and column and a forcing file and columns. Its histogram and
+its forcing rows are found by a join on the file name; from there the job key takes the place of
+the file key and the same distribution, exposure and fitting operators apply.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +42,21 @@ def _forcing_cell(header):
     return expr
 
 
-def job_observations(jobs: DataFrame, samples: DataFrame) -> DataFrame:
-    """Sampling rows of each job's count file, keyed by job, with the bound column's cell as ``total``."""
-    j = jobs.select("key", F.col("count_object").alias("source_object"), "count_column")
-    rows = samples.join(j, "source_object")
-    return rows.select(F.col("key").alias("source_object"), "line_no", "cage_number",
-                       smp.cell_by_header(F.col("count_column")).alias("total"))
+def job_histogram(jobs: DataFrame, samples: DataFrame) -> DataFrame:
+    """(key, count, freq) of each job: its count file's histogram of the bound column.
+
+    Sampling rows are reduced per file and column first, and only for columns and files that jobs
+    name; the jobs are joined to the small histograms."""
+    bound = jobs.select("key", F.col("count_object").alias("source_object"), "count_column")
+    own = samples.join(bound.select("source_object").distinct(), "source_object", "left_semi")
+    named = {r.count_column for r in bound.select("count_column").distinct().collect()}  # at most one per known header
+    parts = [smp.cage_histogram(smp.count_lines(own, header), cage=None).withColumn("count_column", F.lit(header))
+             for header in sorted(named & set(smp.SAMPLE_HEADERS))]
+    if not parts:
+        return bound.limit(0).select(F.col("key").alias("source_object"), F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("freq"))
+    hist = reduce(DataFrame.unionByName, parts)
+    joined = bound.join(hist, ["source_object", "count_column"])
+    return session.cut_lineage(joined.select(F.col("key").alias("source_object"), "count", "freq"), "job_histogram")
 
 
 def job_forcing(jobs: DataFrame, series: DataFrame) -> DataFrame:
@@ -57,10 +67,10 @@ def job_forcing(jobs: DataFrame, series: DataFrame) -> DataFrame:
                        _forcing_cell(F.col("density_column")).alias("density"))
 
 
-def density_validation(jobs: DataFrame, samples: DataFrame, series: DataFrame, max_iter: int = 800) -> DataFrame:
-    """One row per (uuid, job_id, series): signal, and for working jobs the fitted rates and distance."""
-    obs = job_observations(jobs, samples)
-    hist = session.cut_lineage(smp.cage_histogram(smp.count_lines(obs), cage=None), "job_histogram")
+def density_validation(jobs: DataFrame, hist: DataFrame, series: DataFrame, max_iter: int = 800) -> DataFrame:
+    """One row per (uuid, job_id, series): signal, and for working jobs the fitted rates and distance.
+
+    ``hist`` is the jobs' histogram (see job_histogram)."""
     status = smp.strict_cast_status(hist).select(F.col("source_object").alias("key"),
                                                  F.col("signal").alias("count_signal"))
     support = dist.histogram_support(smp.working_histogram(hist))
@@ -86,10 +96,9 @@ def density_validation(jobs: DataFrame, samples: DataFrame, series: DataFrame, m
                       F.when(working, F.col("converged")).alias("converged"))
 
 
-def result_documents(validation: DataFrame, jobs: DataFrame, samples: DataFrame) -> DataFrame:
+def result_documents(validation: DataFrame, jobs: DataFrame, hist: DataFrame) -> DataFrame:
     """The JSON result of each working density job: observed counts and probabilities and both fits."""
-    obs = job_observations(jobs, samples)
-    support = dist.histogram_support(smp.working_histogram(smp.cage_histogram(smp.count_lines(obs), cage=None)))
+    support = dist.histogram_support(smp.working_histogram(hist))
     observed = dist.observed_distribution(support)
     ok = validation.filter(F.col("signal") == "working")
     keyed = ok.select(job_key(F.col("uuid"), F.col("job_id")).alias("key"), "series", "k_inf", "k_acc", "k_fall",

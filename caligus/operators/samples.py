@@ -51,14 +51,6 @@ def header_column(header: str) -> str:
     return SAMPLE_HEADERS[header]
 
 
-def cell_by_header(header: Column) -> Column:
-    """The cell of a header given per row (a job's bound column); null for unknown headers."""
-    expr = None
-    for h, c in SAMPLE_HEADERS.items():
-        expr = (F.when(header == h, F.col(c)) if expr is None else expr.when(header == h, F.col(c)))
-    return expr
-
-
 def scan_observations(samples: DataFrame, header: str = COUNT_HEADER) -> DataFrame:
     """One row per distinct line of each sampling file with the raw text of one column."""
     col = header_column(header)

@@ -29,10 +29,9 @@ POISSON_GRID = tuple(0.25 * i for i in range(1, 81))
 def sample_histogram(t: Tables, by_cage: bool = False) -> DataFrame:
     """(file[, cage], count, freq) with count null for malformed cells: the one reduction of the
     sampling rows, written once so that every later step reads the small table."""
-    extra = ("cage_number",) if by_cage else ()
-    hist = smp.cage_histogram(smp.count_lines(t.cage_samples, smp.COUNT_HEADER, extra),
-                              cage="cage_number" if by_cage else None)
-    return session.cut_lineage(hist, "sample_histogram")
+    cage = "cage_number" if by_cage else None
+    lines = smp.count_lines(t.cage_samples, smp.COUNT_HEADER, (cage,) if cage else ())
+    return t.once(f"histogram by {cage}", lambda: session.cut_lineage(smp.cage_histogram(lines, cage), "sample_histogram"))
 
 
 def working_file_histogram(t: Tables) -> DataFrame:
@@ -44,7 +43,7 @@ def file_support(t: Tables, max_count: int = -1) -> DataFrame:
 
 
 def file_exposure(t: Tables) -> DataFrame:
-    return session.cut_lineage(fc.exposure(fc.scan_forcing(t.density_series)), "exposure")
+    return t.once("exposure", lambda: session.cut_lineage(fc.exposure(fc.scan_forcing(t.density_series)), "exposure"))
 
 
 def model_pairs(t: Tables) -> DataFrame:
@@ -121,7 +120,7 @@ def elapsed_hours(spark: SparkSession, data_dir: str, fmt: str = "yyyy-MM-dd HH:
 
 
 def exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_exposure(Tables(spark, data_dir))
+    return fc.exposure(fc.scan_forcing(Tables(spark, data_dir).density_series))
 
 
 # ---- model ------------------------------------------------------------------------------
@@ -234,7 +233,10 @@ def _positive_at(arr: str, b):
 
 
 def compare_distributions(spark: SparkSession, data_dir: str, rates=mdl.DEFAULT_RATES) -> DataFrame:
-    t = Tables(spark, data_dir)
+    return _comparison(Tables(spark, data_dir), rates)
+
+
+def _comparison(t: Tables, rates) -> DataFrame:
     obs = dist.observed_distribution(file_support(t))
     return (obs.join(_model_arrays(t, rates), "source_object")
             .select("source_object", "bin", F.col("prob").alias("obs"),
@@ -306,7 +308,7 @@ def export_fit_csv(spark: SparkSession, data_dir: str, sep: str = "\t", rates=md
                    out_dir: str | None = None) -> DataFrame:
     """The comparison table (count, obs, ref, test) and the rates table, both written with a header."""
     t = Tables(spark, data_dir)
-    table = compare_distributions(spark, data_dir, rates).select(
+    table = _comparison(t, rates).select(
         "source_object", F.col("bin").alias("count"), "obs", "ref", "test")
     pairs = model_pairs(t)
     rows = mdl.with_rates(mdl.with_series(pairs), rates)

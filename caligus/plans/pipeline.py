@@ -78,9 +78,13 @@ class Batch:
 
     @cached_property
     def validation(self) -> DataFrame:
-        return session.cut_lineage(jb.density_validation(self.density_jobs, self.t.cage_samples, self.t.density_series),
+        return session.cut_lineage(jb.density_validation(self.density_jobs, self.job_histogram, self.t.density_series),
                                    "density_validation")
 
+    @cached_property
+    def job_histogram(self) -> DataFrame:
+        return jb.job_histogram(self.density_jobs, self.t.cage_samples)
+
     @cached_property
     def outcomes(self) -> DataFrame:
         return session.cut_lineage(jb.route_jobs(self.g.job_specs, self.validation), "job_outcomes")
@@ -91,7 +95,7 @@ class Batch:
 
     @cached_property
     def contents(self) -> DataFrame:
-        return jb.result_documents(self.validation, self.density_jobs, self.t.cage_samples)
+        return jb.result_documents(self.validation, self.density_jobs, self.job_histogram)
 
     @cached_property
     def published(self) -> DataFrame:
@@ -156,9 +160,7 @@ def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = Batch(spark, data_dir)
-    o = b.outcomes.join(b.admitted.select("uuid"), "uuid", "left_semi")
-    return o.groupBy("job_type", "signal").agg(F.count(F.lit(1)).alias("n_jobs"),
+    return Batch(spark, data_dir).outcomes.groupBy("job_type", "signal").agg(F.count(F.lit(1)).alias("n_jobs"),
                                                F.count_distinct("uuid").alias("n_submissions"))
 
 

@@ -6,6 +6,8 @@ Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 BUCKET_LISTING = "bucket_listing"
@@ -43,6 +45,13 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._made: dict[str, DataFrame] = {}
+
+    def once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The table derived from these under that name, made at its first use."""
+        if name not in self._made:
+            self._made[name] = make()
+        return self._made[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:

@@ -84,7 +84,7 @@ def test_turtle_syntax():
     triples, prefixes = parse_turtle(text)
     objs = {(t[2].rsplit("#", 1)[-1], t[3], t[4], t[5], t[6]) for t in triples}
     assert ("x", 'a"b', "literal", "http://www.w3.org/2001/XMLSchema#string", None) in objs
-    assert ("x", "long\nstring", "literal", "http://www.w3.org/1999/02/22-rdf-syntax-ns#langString", "en-gb") in objs
+    assert ("x", "long\nstring", "literal", "http://www.w3.org/1999/02/22-rdf-syntax-ns#langString", "en-GB") in objs
     assert ("x", "5", "literal", "http://www.w3.org/2001/XMLSchema#integer", None) in objs
     assert ("x", "true", "literal", "http://www.w3.org/2001/XMLSchema#boolean", None) in objs
     assert any(t[0] == "http://ex.org/a/s" and t[3] == "http://ex.org/a/rel/T" for t in triples)
@@ -105,3 +105,8 @@ def test_names_on_real_manifests(spark, data_dir):
     names = {r.uri: r.name for r in manifests.resource_name_query(spark, data_dir).collect()}
     assert names and all(n is not None for n in names.values())
     assert all(v == k for k, v in names.items() if "/" not in k and ":" not in k)
+
+
+def test_turtle_names_beyond_ascii():
+    triples, _ = parse_turtle("@prefix é: <http://ex.org/é#> . @prefix e: <http://ex.org/> . e:café é:名前 _:ñ1 .", None)
+    assert [(t[0], t[2]) for t in triples] == [("http://ex.org/café", "http://ex.org/é#名前")]

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import frames
-from caligus.operators import numerics, provenance, publication, stores
-from caligus.plans import pipeline, streams, streams_sql
+from caligus.operators import numerics, provenance, publication, stores, worklog
+from caligus.plans import density, manifests, pipeline, streams, streams_sql
 from caligus.sources import turtle
 from caligus.streaming.admission import admit_stream
 from caligus.streaming.pipeline import process_stream
-from store import T0, Store, density_job, ignore_job, manifest
+from store import NS, T0, Store, density_job, ignore_job, manifest
 
 U = {k: f"{i:08x}-1111-4000-8000-{i:012x}" for i, k in enumerate(
     ["density", "ignored", "bad_count", "missing_column", "no_manifest", "finished", "late"], start=1)}
@@ -227,3 +227,76 @@ def test_stream_equals_batch(spark, folder, tmp_path):
 def test_streams_match_reference_sql(spark, data_dir, name):
     frames.assert_same(getattr(streams, name)(spark, data_dir),
                        frames.duck(getattr(streams_sql, name.upper() + "_SQL"), data_dir))
+
+
+def test_minted_ids_and_output_names(spark, folder):
+    base = f"https://data.example.net/submissions/{U['density']}/"
+    ids = {(r.uuid, r.kind, r.name): r.iri for r in pipeline.mint_ids(spark, folder).collect()}
+    assert ids[U["density"], "manifest", None] == base + "Root_processed"
+    assert ids[U["density"], "result", "job_d"] == base + "result_job_d_processed"
+    assert ids[U["density"], "stage_output", "fetch"] == base + "stage_fetch_output"
+    names = {(r.kind, r.file): r.link for r in pipeline.output_names(spark, folder).filter(F.col("uuid") == U["density"]).collect()}
+    assert names["manifest", "manifest.processed.ttl"] == f"https://results.example.net/{U['density']}/manifest.processed.ttl"
+    assert ("result", "result_density_job_d_processed.json") in names and ("input", "samples_1.csv") in names
+
+
+def test_ledger_rows_of_a_batch(spark, folder, tmp_path):
+    rows = {r.uuid: r for r in pipeline.update_run_ledger(spark, folder, str(tmp_path / "store")).collect()}
+    good = rows[U["density"]]
+    assert (good.data_source, good.signal, good.processed_ttl) == ("gcp", "working", "manifest.processed.ttl")
+    assert good.end_time_unix >= good.start_time_unix and good.result_bases == ["result_density_job_d_processed.json"]
+    assert "samples_1.csv" in good.resource_bases and ".index" not in good.resource_bases
+    assert rows[U["finished"]].end_time_unix == 2 and rows[U["no_manifest"]].signal == "see_producer"
+
+
+def test_outcomes_cover_recorded_submissions_too(spark, folder):
+    got = {(r.job_type, r.signal): (r.n_jobs, r.n_submissions) for r in pipeline.job_outcome_summary(spark, folder).collect()}
+    assert got["ignore", "ignored"] == (3, 3)  # one of them is in the ledger
+    assert got["density", "working"] == (1, 1) and sum(n for n, _ in got.values()) == 6
+
+
+def test_loaded_manifests_and_unknown_variables(spark, folder, tmp_path):
+    rows = {(r.uuid, r.table_id): r for r in manifests.load_manifests(spark, folder).collect()}
+    table = rows[U["density"], "tab_s"]
+    assert (table.resource_path, table.schema_path_ttl, table.title, table.local_version) == ("samples_1.csv", "samples_1.ttl", None, "1.0")
+    vocabulary = [f"<{NS}{name}> <http://www.w3.org/2000/01/rdf-schema#label> \"x\" ." for name in ("time", "density", "cage_number", "fish_species")]
+    both = str(tmp_path)
+    for name in ("bucket_listing", "object_bodies"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{both}/{name}.parquet")
+    spark.createDataFrame(list(enumerate(vocabulary)), "line_no long, line string").write.parquet(both + "/vocab_lines.parquet")
+    unknown = manifests.unknown_variables(spark, both).collect()
+    assert {r.variable for r in unknown} == {NS + "lice_af_total"} and U["density"] in {r.uuid for r in unknown}
+
+
+def test_summary_and_charts_of_a_fit(spark, folder):
+    file = f"crew/20250301/{U['density']}/samples_1.csv"
+    own = lambda df: [r for r in df.collect() if r.source_object == file]
+    summary = {r.series: r for r in own(density.fit_summary(spark, folder))}
+    scores = own(density.compare_series_at_default_rates(spark, folder))[0]
+    assert (summary["test"].k_inf, summary["test"].k_fall, summary["test"].n_in_range, summary["test"].peak_p) == (0.02, 0.01, 12, 0.25)
+    assert abs(summary["test"].dist - scores.dist_test) <= 5e-5 and abs(summary["ref"].dist - scores.dist_ref) <= 5e-5
+    chart = own(density.chart_series(spark, folder, k=4))
+    assert [r.p * 12 for r in sorted(chart, key=lambda r: r.bin) if r.series == "obs"] == pytest.approx([1, 2, 3, 2])
+    assert all(r.position == r.bin + 1 <= 4 for r in chart) and len(chart) == 12
+    median = density.count_quantiles_approx(spark, folder).collect()
+    assert [(r.series, r.n) for r in median] == [("s", 24)] and median[0].q50 in (2, 3) and median[0].q90 in (7, 12)
+
+
+def test_work_log_entry_and_provenance(spark):
+    log = spark.createDataFrame(
+        [("u", i, s, "working", T0, T0, T0 + timedelta(seconds=i + 1), [f"in{i}"], [f"out{i}"]) for i, s in enumerate(("monitor", "fetch"))],
+        "uuid string, seq int, stage string, signal string, invoked_at timestamp, started_at timestamp, ended_at timestamp, "
+        "inputs array<string>, outputs array<string>")
+    added = worklog.append_work(log, "compose", "done").filter("seq = 2").collect()
+    assert [(r.stage, r.signal, r.inputs, r.outputs) for r in added] == [("compose", "done", ["out1"], ["stage_compose_output"])]
+    runs = spark.createDataFrame([("u", "working", T0, T0)], "uuid string, signal string, started_at timestamp, ended_at timestamp")
+    bases = spark.createDataFrame([("u", "http://ex.org/")], "uuid string, base string")
+    triples = {(r.s, r.p.rsplit("#")[-1], r.o) for r in provenance.provenance_triples(log, runs, bases, "app 1").collect()}
+    assert {s for s, p, _ in triples if "stage_fetch" in s} and any(p == "wasInformedBy" or p == "wasDerivedFrom" or p == "used" for _, p, _ in triples)
+
+
+def test_processed_manifests_are_written(spark, folder):
+    docs = {r.uuid: r for r in pipeline.write_processed_manifests(spark, folder).collect()}
+    assert U["no_manifest"] not in docs and docs[U["density"]].file == "manifest.processed.ttl"
+    triples, prefixes = turtle.parse_turtle(docs[U["density"]].document, None)
+    assert prefixes["submission"] == f"https://data.example.net/submissions/{U['density']}/" and len(triples) > 20
