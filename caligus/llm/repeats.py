@@ -23,7 +23,7 @@ from caligus.llm.words import chunks, mix, powers, range_hashes, sliding_min, te
 from caligus.session import cut_lineage
 
 ANCHOR_BYTES = 32
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 #: A place packs a digest of the text (so that rows with the same id stay apart), start and length.
 LENGTH_BITS, START_BITS = 10, 31
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))

@@ -83,10 +83,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if n == 1:
         return np.zeros(1, np.int32)
-    step = np.sign(np.diff(text.astype(np.int64)))  # equal neighbours take after the next different ones
-    differs = np.where(step != 0, np.arange(n - 1), n)
-    following = np.minimum.accumulate(differs[::-1])[::-1]
-    small = np.append(step[following] > 0, True)
+    small = np.ones(n, bool)
+    small[:-1] = text[:-1] < text[1:]
+    same = text[:-1] == text[1:]
+    equal, differs = np.flatnonzero(same), np.flatnonzero(~same)
+    small[equal] = small[differs[np.searchsorted(differs, equal)]]  # equal neighbours take after the next different ones
     lms = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     order = _induce(text, small, lms[np.argsort(text[lms], kind="stable")])
     is_lms = np.zeros(n, bool)

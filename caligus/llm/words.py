@@ -8,7 +8,6 @@ words.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -74,17 +73,19 @@ SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and BASE**-i modulo 2**64 for i < n."""
-    up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+_POWERS: list[np.ndarray] = []
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers(max(CHUNK_BYTES + 1, 1 << int(n).bit_length()))
-    return up[:n], down[:n]
+    """BASE**i and BASE**-i modulo 2**64 for i < n; the longest table made is kept."""
+    if not _POWERS or len(_POWERS[0]) < n:
+        size = max(CHUNK_BYTES + CHUNK_BYTES // 4, n)
+        tables = [np.full(size, b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64))]
+        for table in tables:
+            table[0] = 1
+            np.multiply.accumulate(table, out=table)
+        _POWERS[:] = tables
+    return _POWERS[0][:n], _POWERS[1][:n]
 
 
 class RangeHasher:
