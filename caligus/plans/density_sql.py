@@ -70,10 +70,11 @@ WHERE NOT {_missing('value')}"""
 
 STRICT_CAST_SQL = f"""
 WITH {_COUNT_LINES.strip()}
-SELECT source_object, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE count IS NULL)::BIGINT AS n_bad,
-       CASE WHEN count(*) FILTER (WHERE count IS NULL) = 0 AND count(*) > 0 THEN 'working' ELSE 'job_failure' END
-       AS signal
-FROM parsed GROUP BY source_object"""
+SELECT f.source_object, count(p.line_no)::BIGINT AS n_rows,
+       count(p.line_no) FILTER (WHERE p.count IS NULL)::BIGINT AS n_bad,
+       CASE WHEN count(p.line_no) FILTER (WHERE p.count IS NULL) = 0 AND count(p.line_no) > 0 THEN 'working'
+            ELSE 'job_failure' END AS signal
+FROM (SELECT DISTINCT source_object FROM lines) f LEFT JOIN parsed p USING (source_object) GROUP BY f.source_object"""
 
 COUNT_HISTOGRAM_SQL = f"""
 WITH {_COUNT_LINES.strip()}

@@ -107,8 +107,8 @@ latest AS (
          arg_max(md5_hash, generation) AS md5_hash
   FROM objects WHERE uuid IN (SELECT uuid FROM ready) GROUP BY name),
 checked AS (
-  SELECT l.uuid, l.name, b.content IS NOT NULL AND to_base64(unhex(md5(b.content))) = l.md5_hash AS ok,
-         CASE WHEN b.content IS NULL THEN coalesce(b.fetch_error, 'no content') ELSE 'checksum mismatch' END AS reason
+  SELECT l.uuid, l.name, coalesce(to_base64(unhex(md5(b.content))) = l.md5_hash, false) AS ok,
+         coalesce(CASE WHEN b.content IS NULL THEN b.fetch_error END, 'checksum mismatch') AS reason
   FROM latest l JOIN object_bodies b USING (object_id)),
 per AS (
   SELECT uuid, count(*) AS n_checked, bool_and(ok) AS all_ok,
