@@ -27,10 +27,10 @@ def parse_object_keys(listing: DataFrame) -> DataFrame:
 
 
 def latest_versions(objects: DataFrame) -> DataFrame:
-    """Each valid name at its highest generation (one row per name)."""
+    """Each valid name at its highest generation, as its latest poll has it (one row per name)."""
     cols = [c for c in objects.columns if c != "name"]
     return (objects.groupBy("name")
-            .agg(F.max_by(F.struct(*cols), "generation").alias("v"))
+            .agg(F.max_by(F.struct(*cols), F.struct("generation", "listed_at")).alias("v"))
             .select("name", "v.*"))
 
 

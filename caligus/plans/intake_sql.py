@@ -103,9 +103,8 @@ FETCH_SUBMISSIONS_SQL = f"""
 WITH {_OBJECTS.strip()},
 ready AS (SELECT DISTINCT uuid FROM objects WHERE file = '.index'),
 latest AS (
-  SELECT name, any_value(uuid) AS uuid, arg_max(object_id, generation) AS object_id,
-         arg_max(md5_hash, generation) AS md5_hash
-  FROM objects WHERE uuid IN (SELECT uuid FROM ready) GROUP BY name),
+  SELECT DISTINCT ON (name) name, uuid, object_id, md5_hash
+  FROM objects WHERE uuid IN (SELECT uuid FROM ready) ORDER BY name, generation DESC, listed_at DESC),
 checked AS (
   SELECT l.uuid, l.name, coalesce(to_base64(unhex(md5(b.content))) = l.md5_hash, false) AS ok,
          coalesce(CASE WHEN b.content IS NULL THEN b.fetch_error END, 'checksum mismatch') AS reason
