@@ -59,7 +59,7 @@ def with_candidates(df: DataFrame, candidates=DEFAULT_CANDIDATES) -> DataFrame:
     return df.select("*", c.alias("_c")).select("*", "_c.*").drop("_c")
 
 
-def _spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread one-row-per-group inputs over all task slots before the Python stage.
 
     Round-robin on purpose: a hash repartition on the group key is dropped when the previous
@@ -79,7 +79,7 @@ def _map(df: DataFrame, fn, fields: list[T.StructField]) -> DataFrame:
                 pdf[name] = values
             yield pdf
 
-    return _spread(df).mapInPandas(run, schema)
+    return spread(df).mapInPandas(run, schema)
 
 
 def _predict_rows(pdf: pd.DataFrame) -> dict:
@@ -139,4 +139,4 @@ def fit(pairs: DataFrame, start=DEFAULT_RATES, max_iter: int = 800) -> DataFrame
                     out.append({"source_object": r.source_object, "series": series, **v})
             yield pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
 
-    return _spread(rows).mapInPandas(run, FIT_SCHEMA)
+    return spread(rows).mapInPandas(run, FIT_SCHEMA)

@@ -209,7 +209,7 @@ def fit_poisson_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             yield pd.DataFrame({"source_object": pdf["source_object"], "n_obs": pdf["n_obs"],
                                 "lambda_hat": [r[0] for r in res], "min_dist": [r[1] for r in res]})
 
-    return mdl._spread(support).mapInPandas(run, FIT_POISSON_SCHEMA)
+    return mdl.spread(support).mapInPandas(run, FIT_POISSON_SCHEMA)
 
 
 def fitted(t: Tables) -> DataFrame:

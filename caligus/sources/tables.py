@@ -15,6 +15,7 @@ OBJECT_BODIES = "object_bodies"
 CAGE_SAMPLES = "cage_samples"
 DENSITY_SERIES = "density_series"
 CAGE_SITES = "cage_sites"
+CAGE_DEPLOYMENTS = "cage_deployments"
 RUN_LEDGER = "run_ledger"
 STAGE_LOG = "stage_log"
 VOCAB_LINES = "vocab_lines"
@@ -25,6 +26,7 @@ TABLES = (
     CAGE_SAMPLES,
     DENSITY_SERIES,
     CAGE_SITES,
+    CAGE_DEPLOYMENTS,
     RUN_LEDGER,
     STAGE_LOG,
     VOCAB_LINES,
