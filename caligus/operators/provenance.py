@@ -7,7 +7,7 @@ Triples are rows (uuid, s, p, o, o_kind, datatype). Graph building is row genera
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caligus.functions.names import local_name
@@ -41,10 +41,16 @@ def _ts(c):
     return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
-def provenance_triples(work: DataFrame, runs: DataFrame, bases: DataFrame, app_version: str) -> DataFrame:
+def result_iri(base: Column, result_id: Column) -> Column:
+    return F.concat(base, F.lit("result_"), local_name(result_id))
+
+
+def provenance_triples(work: DataFrame, runs: DataFrame, bases: DataFrame, app_version: str,
+                       outputs: DataFrame | None = None) -> DataFrame:
     """PROV graph per run: the application agent and invocation, and per stage an agent, an
     invocation, a processing activity and an output entity, with times, signal, used and
-    generated entities and association links. ``runs`` has uuid, signal, started_at, ended_at."""
+    generated entities and association links. ``runs`` has uuid, signal, started_at, ended_at.
+    ``outputs`` (uuid, iri) are what the runs publish; the last stage of a run generates them."""
     w = work.dropDuplicates(["uuid", "seq"]).join(bases, "uuid")
     b = F.col("base")
     stage = F.col("stage")
@@ -54,10 +60,9 @@ def provenance_triples(work: DataFrame, runs: DataFrame, bases: DataFrame, app_v
     out = F.concat(b, F.lit("stage_"), stage, F.lit("_output"))
     app_inv = F.concat(b, F.lit("app_invocation"))
     order = Window.partitionBy("uuid").orderBy("seq")
-    w = (w.withColumn("prev_stage", F.lag("stage").over(order))
-         .withColumn("is_last", F.col("seq") == F.max("seq").over(Window.partitionBy("uuid"))))
+    w = w.withColumn("prev_stage", F.lag("stage").over(order))
     prev_out = F.concat(b, F.lit("stage_"), F.col("prev_stage"), F.lit("_output"))
-    stage_rows = w.select("uuid", "base", "inputs", "is_last", F.inline(F.array(
+    stage_rows = w.select("uuid", "base", "inputs", F.inline(F.array(
         _iri(agent, TYPE, F.lit(PROV + "SoftwareAgent")),
         _lit(agent, RDFS + "label", stage),
         _iri(inv, TYPE, F.lit(PROV + "Activity")),
@@ -90,6 +95,11 @@ def provenance_triples(work: DataFrame, runs: DataFrame, bases: DataFrame, app_v
     )))
     cols = ["uuid", "s", "p", "o", "o_kind", "datatype"]
     triples = stage_rows.select(*cols).unionByName(used.select(*cols)).unionByName(app.select(*cols))
+    if outputs is not None:
+        last = w.groupBy("uuid").agg(F.max_by(proc, "seq").alias("last"))
+        made = outputs.join(last, "uuid").select("uuid", F.inline(F.array(
+            _iri(F.col("last"), PROV + "generated", F.col("iri")), _iri(F.col("iri"), TYPE, F.lit(PROV + "Entity")))))
+        triples = triples.unionByName(made.select(*cols))
     return triples.filter(F.col("o").isNotNull()).distinct()
 
 
@@ -119,7 +129,7 @@ def manifest_triples(triples: DataFrame, roots: DataFrame, specs: DataFrame, out
         F.concat(b, F.lit("stage_prepare_processing")).alias("o"), F.lit("iri").alias("o_kind"),
         F.lit(None).cast("string").alias("datatype")))
     job = F.concat(F.col("source_job"), F.lit("_processed"))
-    res = F.concat(b, F.lit("result_"), local_name(F.col("result_id")))
+    res = result_iri(b, F.col("result_id"))
     results = outcomes.join(bases, "uuid").select("uuid", F.inline(F.array(
         _iri(res, TYPE, F.lit(ns + "Result")),
         _lit(res, ns + "signal", F.col("signal")),

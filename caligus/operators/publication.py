@@ -13,6 +13,7 @@ from caligus import session
 from caligus.functions.names import INDEX_FILE, content_md5, local_name
 from caligus.operators.stores import append, append_new, read_store
 
+LEDGER_KEY = ["uuid", "start_time_unix"]
 STAGES = ("monitor", "fetch", "producer", "runner", "prepare")
 DEFAULT_BASE = "https://data.example.net/submissions/"
 DEFAULT_LINK_PREFIX = "https://results.example.net"
@@ -130,10 +131,6 @@ def ledger_rows(admitted: DataFrame, runs: DataFrame, indexes: DataFrame, resour
                     "signal", "result_bases", now.alias("recorded_at")))
 
 
-def write_ledger(rows: DataFrame, store_path: str, batch_id: str) -> None:
-    append_new(rows, store_path, batch_id, ["uuid", "start_time_unix"])
-
-
 def ledger_with_batches(ledger: DataFrame, store_path: str) -> DataFrame:
     spark = ledger.sparkSession
     stored = read_store(spark, store_path)

@@ -27,9 +27,10 @@ class ManifestGraphs:
     The parse runs once (Python tasks, one document per row) and is checkpointed, since every
     check reads it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, ns: str = NS, only: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, ns: str = NS, only: DataFrame | None = None,
+                 tables: Tables | None = None):
         """``only``: read, parse and check just the submissions with these uuids."""
-        self.t = Tables(spark, data_dir)
+        self.t = tables or Tables(spark, data_dir)
         self.ns = ns
         self.only = only
 

@@ -28,7 +28,7 @@ from caligus.operators import manifests as mf
 from caligus.operators import objects as ob
 from caligus.operators import provenance as pv
 from caligus.operators import publication as pb
-from caligus.operators.stores import append_new, read_store
+from caligus.operators.stores import append, append_new, read_store
 from caligus.plans.manifests import ManifestGraphs
 from caligus.sources.tables import Tables
 
@@ -40,14 +40,17 @@ class Batch:
     ``own_only`` everything after admission is restricted to the submissions the batch admits."""
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None,
-                 only: DataFrame | None = None, own_only: bool = False):
-        """``only``: admit just these uuids (those of a micro-batch)."""
+                 only: DataFrame | None = None, own_only: bool = False, tables: Tables | None = None,
+                 again: DataFrame | None = None):
+        """``only``: admit just these uuids (those of a micro-batch). ``again``: uuids to admit although they
+        are in the ledger; what this batch stores of them stands beside the earlier rows, and counts as the latest."""
         self.spark = spark
-        self.t = Tables(spark, data_dir)
+        self.t = tables or Tables(spark, data_dir)
         self.only = only
+        self.again = again
         self.store = store_dir or session.fresh_dir(spark, "batch")
         self.batch_id = batch_id or uuid.uuid4().hex[:16]
-        self.g = ManifestGraphs(spark, data_dir, only=self.admitted if own_only else None)
+        self.g = ManifestGraphs(spark, data_dir, only=self.admitted if own_only else None, tables=self.t)
 
     def path(self, name: str) -> str:
         return f"{self.store}/{name}"
@@ -63,6 +66,8 @@ class Batch:
         stored = read_store(self.spark, self.path("ledger"))
         if stored is not None:
             ledger = ledger.unionByName(stored.select("uuid"))
+        if self.again is not None:
+            ledger = ledger.join(self.again.select("uuid"), "uuid", "left_anti")
         admitted = ob.intake_submissions(ob.valid_objects(self.t.bucket_listing), ledger)
         if self.only is not None:
             admitted = admitted.join(self.only.select("uuid"), "uuid", "left_semi")
@@ -121,8 +126,15 @@ class Batch:
         return session.cut_lineage(pb.ledger_rows(self.admitted, self.runs, self.g.indexes, self.resources,
                                                   self.published))
 
+    def save(self, rows: DataFrame, name: str, keys: list[str]) -> None:
+        """Add rows to a table of the store: those whose key it lacks, or all of them in a repeated run."""
+        if self.again is None:
+            append_new(rows, self.path(name), self.batch_id, keys)
+        else:
+            append(rows, self.path(name), self.batch_id)
+
     def write_ledger(self) -> DataFrame:
-        pb.write_ledger(self.ledger_rows, self.path("ledger"), self.batch_id)
+        self.save(self.ledger_rows, "ledger", pb.LEDGER_KEY)
         return lg.ledger_current(pb.ledger_with_batches(self.t.run_ledger, self.path("ledger")))
 
     def manifest_graph(self) -> DataFrame:
@@ -301,10 +313,14 @@ def process_batch(b: Batch) -> DataFrame:
     graph = b.manifest_graph()
     runs = b.ledger_rows.select("uuid", "signal", F.timestamp_seconds("start_time_unix").alias("started_at"),
                                 F.col("recorded_at").alias("ended_at"))
-    prov = pv.provenance_triples(_batch_work(b), runs, b.bases, _app_version(spark))
+    manifests = b.g.roots.join(b.g.status.filter(F.col("signal") == "working"), "uuid", "left_semi").select(
+        "uuid", F.concat("root", F.lit("_processed")).alias("iri"))
+    results = b.outcomes.filter(F.col("signal") == "working").join(b.bases, "uuid").select(
+        "uuid", pv.result_iri(F.col("base"), F.col("result_id")).alias("iri"))
+    prov = pv.provenance_triples(_batch_work(b), runs, b.bases, _app_version(spark), manifests.unionByName(results))
     docs = pv.turtle_documents(graph.unionByName(prov, allowMissingColumns=True), b.bases)
-    append_new(docs, f"{store}/processed_manifests", b.batch_id, ["uuid"])
-    append_new(report(b), f"{store}/report", b.batch_id, ["uuid"])
+    b.save(docs, "processed_manifests", ["uuid"])
+    b.save(report(b), "report", ["uuid"])
     return b.write_ledger()
 
 

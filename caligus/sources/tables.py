@@ -7,8 +7,10 @@ Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BUCKET_LISTING = "bucket_listing"
 OBJECT_BODIES = "object_bodies"
@@ -59,3 +61,20 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+class EarlierTables(Tables):
+    """The tables as they were at a time: only objects listed before it, and their bodies."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, until: datetime):
+        super().__init__(spark, data_dir)
+        self.until = until
+
+    @property
+    def bucket_listing(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, BUCKET_LISTING).where(F.col("listed_at") < F.lit(self.until))
+
+    @property
+    def object_bodies(self) -> DataFrame:
+        listed = self.bucket_listing.select("object_id").distinct()
+        return read_table(self.spark, self.data_dir, OBJECT_BODIES).join(listed, "object_id", "left_semi")

@@ -11,34 +11,12 @@ from caligus.plans import density, manifests, pipeline, streams, streams_sql
 from caligus.sources import turtle
 from caligus.streaming.admission import admit_stream
 from caligus.streaming.pipeline import process_stream
-from store import NS, T0, Store, density_job, ignore_job, manifest
+from store import NS, T0, Store, density_job, ignore_job, manifest, samples_table, series_table
 
 U = {k: f"{i:08x}-1111-4000-8000-{i:012x}" for i, k in enumerate(
     ["density", "ignored", "bad_count", "missing_column", "no_manifest", "finished", "late"], start=1)}
 
 
-def _samples(rows):
-    cols = ["source_object", "line_no", "survey_series", "deployment_date", "recovery_date", "sampling_note",
-            "sampled_fish_number", "cage_number", "fish_length_mm", "fish_weight_g", "fish_species", "head_oper",
-            "mouth_gills", "ant_dors", "post_dors", "ant_vent", "post_vent", "dorsal", "pectoral", "pelvic", "anal",
-            "adipose", "caudal", "bag", "bin", "total"]
-    recs = []
-    for so, line, total in rows:
-        r = {c: None for c in cols}
-        r.update(source_object=so, line_no=line, survey_series="s", deployment_date="2025-01-01",
-                 recovery_date="2025-01-08", cage_number="1", fish_species="salmon", total=total)
-        recs.append(r)
-    schema = pa.schema([(c, pa.int64() if c == "line_no" else pa.string()) for c in cols])
-    return pa.Table.from_pylist(recs, schema)
-
-
-def _series(rows):
-    schema = pa.schema([("source_object", pa.string()), ("line_no", pa.int64()), ("time", pa.string()),
-                        ("density", pa.string()), ("recorded_at", pa.string())])
-    return pa.Table.from_pylist([dict(source_object=so, line_no=i, time=t, density=d, recorded_at=None)
-                                 for so, i, t, d in rows], schema)
-
-
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     # Made-up submissions: one good density job, an ignore job, a malformed count cell,
@@ -79,7 +57,7 @@ def folder(tmp_path_factory):
                                                ("ended_at", pa.timestamp("us", tz="UTC")),
                                                ("inputs", pa.list_(pa.string())), ("outputs", pa.list_(pa.string()))]))
     d = str(tmp_path_factory.mktemp("batch"))
-    s.write(d, {"cage_samples": _samples(sample_rows), "density_series": _series(series_rows), "run_ledger": ledger,
+    s.write(d, {"cage_samples": samples_table(sample_rows), "density_series": series_table(series_rows), "run_ledger": ledger,
                 "stage_log": work})
     return d
 
