@@ -144,6 +144,22 @@ def test_passages_that_repeat_are_found_and_cut(spark):
     assert all(left[i].text == texts[i] for i in (0, 2, 4, 5)) and all(r.n_chars == len(r.text) for r in left.values())
 
 
+def test_part_of_a_passage_does_not_hide_its_repeat(spark):
+    texts, want = [], set()
+    for i in range(40):
+        shared = words(1000 + i, 50)
+        for part in (shared[:45], shared[5:], shared, shared):  # the first two hold 45 of the 50 words
+            texts.append(" ".join(words(2000 + len(texts), 40) + part + words(3000 + len(texts), 40)))
+        want.add((4 * i + 3, 4 * i + 2, ((40, 90),)))
+    got = {(r.doc_id, r.source_id, tuple(map(tuple, r.spans))) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert want <= got
+
+
+def test_a_passage_goes_on_after_an_added_word():
+    here, there = np.arange(60), np.concatenate([np.arange(30), [-1] * 5, np.arange(34, 60)])
+    assert passages.alike(here, there, np.array([0]), 46) == [(0, 60)]
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = words(31, 40)
     texts = [" ".join(words(32, 50) + item + words(33, 50)), " ".join(item[25:] + words(34, 9) + item[:25]), " ".join(words(35, 90) + item[:15]),
