@@ -3,7 +3,8 @@
 Every page is cut into blocks of text, each with its branch: the named elements around it. The
 pages of one host are merged by branch. A branch whose markup and content hardly vary from page
 to page is a template, and its blocks are removed; its importance is measured by entropy.
-Elements that say what they are (navigation, adverts, ...) need no statistics.
+Elements that say what they are (navigation, adverts, ...) need no statistics, but a name or a form
+tag is only evidence: wrappers of the main content or of most of the page's text stay.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from caligus.session import cut_lineage
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby rb rp "
                    "rt s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style noscript template iframe object svg canvas audio video form button select textarea "
+UNSEEN = frozenset("head script style noscript template iframe object svg canvas audio video button select textarea "
                    "nav header footer aside menu dialog".split())
 MAIN = frozenset(["article", "main"])
 UNSEEN_ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert".split())
@@ -43,20 +44,40 @@ class Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, str]] = []  # tag, unseen, main, branch
-        self.found: list[dict] = []
-        self.text: list[str] = []
+        self.open: list[tuple[str, bool, bool, str, tuple[int, ...]]] = []  # tag, unseen, main, branch, doubtful elements around
+        self.found: list[tuple[str, bool, list[tuple[tuple[int, ...], str]]]] = []
+        self.text: list[tuple[tuple[int, ...], str]] = []
+        self.doubtful = 0
 
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text.clear()
-        if text:
-            _, _, main, branch = self.open[-1] if self.open else ("", False, False, "")
-            self.found.append({"branch": branch, "main": main, "text": text})
+        if any(not text.isspace() for _, text in self.text):
+            _, _, main, branch, _ = self.open[-1] if self.open else ("", False, False, "", ())
+            self.found.append((branch, main, self.text))
+        self.text = []
+
+    def blocks(self) -> list[dict]:
+        """What was found, without the doubtful elements that hold neither most of the text nor most of the main content.
+
+        If nothing would be left, they all stay.
+        """
+        sizes = [[0] * (self.doubtful + 1) for _ in range(2)]  # of all text and of main content; the last is the page's
+        for _, main, parts in self.found:
+            for around, text in parts:
+                n = len(text) - text.count(" ")
+                for of in sizes[: 1 + main]:
+                    for i in (*around, -1):
+                        of[i] += n
+        gone = {i for i in range(self.doubtful) if all(2 * of[i] <= of[-1] for of in sizes)}
+        for out in (gone, set()):
+            texts = (" ".join("".join(t for around, t in parts if out.isdisjoint(around)).split()) for _, _, parts in self.found)
+            kept = [{"branch": branch, "main": main, "text": text} for (branch, main, _), text in zip(self.found, texts) if text]
+            if kept:
+                return kept
+        return []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.text.append(" ")
+            self.text.append(((), " "))
         if tag not in INLINE:
             self.flush()
             tags = [x[0] for x in self.open]
@@ -68,19 +89,22 @@ class Blocks(HTMLParser):
                 self.leave(last)
         if tag in VOID:
             return
-        _, unseen, main, branch = self.open[-1] if self.open else ("", False, False, "")
+        _, unseen, main, branch, around = self.open[-1] if self.open else ("", False, False, "", ())
         given = dict(attrs)
         label = f"{given.get('class') or ''} {given.get('id') or ''}"
         names = set(_NAMES.findall(_CAMEL.sub(" ", label).lower())) if label != " " else set()
         role = given.get("role") or ""
         own_main = tag in MAIN or role == "main"
-        unseen = unseen or tag in UNSEEN and not (tag == "header" and main) or role in UNSEEN_ROLES or (
-            not own_main and tag not in ("html", "body") and bool(names & UNSEEN_NAMES)) or "hidden" in given
+        unseen = unseen or tag in UNSEEN and not (tag == "header" and main) or "hidden" in given
+        telling = names & UNSEEN_NAMES - ({"header"} if main else set())  # the header of an article has its title
+        if not unseen and (tag == "form" or role in UNSEEN_ROLES or telling and not own_main and tag not in ("html", "body")):
+            around = (*around, self.doubtful)
+            self.doubtful += 1
         if own_main:
             main, branch = True, ""
         elif tag not in INLINE and (names or tag in ("div", "section")):
             branch = f"{branch}/{tag}.{'.'.join(sorted(names))}"
-        self.open.append((tag, unseen, main, branch))
+        self.open.append((tag, unseen, main, branch, around))
 
     def leave(self, tag: str) -> None:
         """Close the innermost element of that name and all within it."""
@@ -96,7 +120,7 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+            self.text.append((self.open[-1][4] if self.open else (), data))
 
 
 def blocks_of(html: str | None) -> list[dict]:
@@ -105,7 +129,7 @@ def blocks_of(html: str | None) -> list[dict]:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser.found
+    return parser.blocks()
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
