@@ -149,11 +149,13 @@ def branch_importance(blocks: DataFrame, damping: float = 0.9) -> DataFrame:
 
     A branch has one style for each number of blocks it was seen with. Presentation counts as the
     entropy of its styles, content as one less the mean entropy of its blocks over pages; the more
-    styles there are, the more presentation weighs.
+    styles there are, the more presentation weighs. Pages of a host with the same blocks count once, as
+    copies of a page don't make its text a template.
     """
-    numbered = blocks.where("size(blocks) > 0").withColumn("page", F.monotonically_increasing_id())
-    seen = numbered.select("host", "page", F.explode("blocks").alias("b"))
-    seen = seen.where("b.branch <> ''").select("host", "page", "b.branch", F.xxhash64("b.text").alias("content"))
+    short = F.transform("blocks", lambda b: F.struct(b.branch.alias("branch"), F.xxhash64(b.text).alias("content")))
+    numbered = blocks.where("size(blocks) > 0").select("host", F.xxhash64("blocks").alias("page"), short.alias("blocks"))
+    seen = numbered.dropDuplicates(["host", "page"]).select("host", "page", F.explode("blocks").alias("b"))
+    seen = seen.where("b.branch <> ''").select("host", "page", "b.branch", "b.content")
     pages = seen.groupBy("host", "branch", "page").agg(F.count("*").alias("style"))
     styles = pages.groupBy("host", "branch", "style").agg(F.count("*").alias("n"))
     styles = styles.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.count("*").alias("styles"), F.expr("sum(n * ln(n))").alias("nln"))
