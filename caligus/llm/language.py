@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caligus.llm.words import chunks, text_bytes, widened
@@ -137,15 +137,30 @@ def fit(texts: pa.Array, labels: list[str], dimensions: int = 16, epochs: int =
     return model
 
 
+def texts_each(counts: list[int], documents: int) -> int:
+    """How many texts of each language make ``documents`` together, if those with fewer give all."""
+    left = documents
+    for i, n in enumerate(sorted(counts)):
+        if n * (len(counts) - i) >= left:
+            return max(1, -(-left // (len(counts) - i)))
+        left -= n
+    return max(counts, default=1)
+
+
 def training_sample(labelled: DataFrame, documents: int) -> tuple[pa.Array, list[str]]:
-    """At most ``documents`` labelled texts, chosen by a hash of doc_id.
+    """At most ``documents`` labelled texts, as many of each language as it has, chosen by a hash of doc_id.
 
-    Only texts whose hash is low enough for about twice as many are sorted, however many there are.
+    Each language has one text at least, also if there are more languages than ``documents``. Only texts
+    whose hash is low enough for about twice as many are sorted, however many there are.
     """
     rows = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("doc_id").alias("h"))
-    total = rows.select("lang").count()
-    highest = (1 << 64) * min(total, 2 * documents + 100) // max(total, 1) - (1 << 63) - 1
-    sample = rows.where(F.col("h") <= max(highest, -(1 << 63))).orderBy("h", "lang", "text").limit(documents)
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    each = texts_each(list(counts.values()), documents)
+    highest = [(lang, (1 << 64) * min(n, 2 * each + 100) // n - (1 << 63) - 1) for lang, n in counts.items()]
+    highest = F.broadcast(labelled.sparkSession.createDataFrame(highest, "lang string, highest long"))  # one row a language
+    order = Window.partitionBy("lang").orderBy("h", "text")
+    sample = rows.join(highest, "lang").where("h <= highest").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= each)
+    sample = sample.orderBy("rank", "h", "lang", "text").limit(max(documents, len(counts))).select("text", "lang")
     sample = sample.toArrow().combine_chunks()
     return pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("lang").to_pylist()
 
@@ -154,7 +169,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_documents: in
     """``docs`` with lang_pred, score (0 to 1) and rejected; columns of those names are replaced.
 
     The classifier learns from ``labelled`` (doc_id, text, lang), of which at most
-    ``sample_documents`` rows reach Spark's driver. A text that is null or has no letter gets
+    ``sample_documents`` rows, or one a language, reach Spark's driver. A text that is null or has no letter gets
     ``und``, score 0 and is rejected. If nothing is labelled, all others get ``und`` and 0 as well,
     but aren't rejected.
     """

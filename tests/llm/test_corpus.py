@@ -184,6 +184,14 @@ def test_languages_of_held_out_documents(spark):
     assert held.score.between(0, 1).all()
 
 
+def test_rare_languages_are_in_the_sample(spark):
+    rows = [(i, f"text {i}", "rare" if i < 3 else "some" if i < 40 else "usual") for i in range(5000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts, langs = language.training_sample(labelled, 60)
+    assert len(texts) == 60 and langs.count("rare") == 3 and abs(langs.count("some") - langs.count("usual")) <= 1
+    assert len(language.training_sample(labelled.limit(0), 60)[1]) == 0
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body><header>Site</header>
 <nav><ul><li>Menu</ul></nav><div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p><b>One  two<br><p>Thr&eacute;e
 four</p><div class="share">Share</div><section class="comments"><p>First!</p></section><form>Mail</form></article><aside>More</aside>
