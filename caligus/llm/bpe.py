@@ -22,19 +22,13 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from caligus.llm.encoding import byte_letters
 from caligus.llm.words import chunks, widened
 
 #: Words that a worker remembers at once; the memory starts anew when it is full.
 REMEMBERED = 300_000
 
 
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
-
-
 class Codec:
     """Encoder and decoder of one vocabulary."""
 

@@ -62,6 +62,21 @@ def table_places(seeds: np.ndarray) -> np.ndarray:
     return np.stack([seeds >> np.uint64(64 - TABLE_BITS), mix(seeds) >> np.uint64(64 - TABLE_BITS)]).astype(np.int64)
 
 
+def bit_table(known: DataFrame) -> np.ndarray:
+    """The table with the bits set that the array column ``places`` names."""
+    places = known.select(F.explode("places").alias("p"))
+    bits = places.groupBy(F.shiftright("p", 5).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(p & 31 as int)))").alias("bits")).toPandas()
+    table = np.zeros(1 << (TABLE_BITS - 5), "<u4")  # at most this many rows came
+    table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    return table.view(np.uint8)
+
+
+def in_table(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Whether the table may know each seed; it is never wrong about one that it knows."""
+    first, second = table_places(seeds)
+    return ((table[first >> 3] >> (first & 7)) & (table[second >> 3] >> (second & 7)) & 1).astype(bool)
+
+
 def item_seeds(items: DataFrame) -> DataFrame:
     """Rows (item_id, words, seeds, places) of the benchmark."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +100,7 @@ def documents_with_seeds(docs: DataFrame, table: np.ndarray) -> DataFrame:
         for part in chunks(batches, "text"):
             words = words_of(part.column("text"), PUNCTUATION)
             seeds, whole = shingles(words, SEED_WORDS)
-            first, second = table_places(seeds)
-            hit = np.flatnonzero(whole & ((table[first >> 3] >> (first & 7)) & (table[second >> 3] >> (second & 7)) & 1).astype(bool))
+            hit = np.flatnonzero(whole & in_table(table, seeds))
             rows = np.searchsorted(words.first, hit, "right") - 1
             some, at = np.unique(rows, return_index=True)
             own = [np.unique(s).view(np.int64) for s in np.split(seeds[hit], at[1:])] if len(some) else []
@@ -106,11 +120,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.6, shortes
     repeated rows of an id count once.
     """
     known = cut_lineage(item_seeds(items.where("item_id is not null")).dropDuplicates(["item_id"]), "benchmark-seeds")
-    places = known.select(F.explode("places").alias("p"))
-    bits = places.groupBy(F.shiftright("p", 5).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(p & 31 as int)))").alias("bits")).toPandas()
-    table = np.zeros(1 << (TABLE_BITS - 5), "<u4")  # at most this many rows came
-    table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    found = cut_lineage(documents_with_seeds(docs.where("doc_id is not null"), table.view(np.uint8)), "seeded-documents")
+    found = cut_lineage(documents_with_seeds(docs.where("doc_id is not null"), bit_table(known)), "seeded-documents")
     seeds = known.select("item_id", F.explode("seeds").alias("seed"))
     pairs = found.select("doc_id", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "item_id").distinct()
     pairs = pairs.join(found.select("doc_id", "words"), "doc_id").join(known.select("item_id", "item_words"), "item_id")

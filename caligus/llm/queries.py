@@ -10,13 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caligus.llm import bpe, decontamination, language, pages, passages, repeats, simhash, syncmers
+from caligus.llm import (alignment, bpe, decontamination, language, packing, pages, passages, ranking, repeats, simhash,
+                         syncmers)
 from caligus.sources.tables import read_table
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """Path of the word-level byte-pair vocabulary; the folder defaults to TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """Path of a vocabulary file, by default the word-level byte-pair one; the folder defaults to TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +61,20 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 4096, with a checksum of each piece."""
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary(), end_token=2, capacity=4096)
+    return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary split every document, and how common the token pairs are."""
+    return alignment.compare_tokenizers(read_table(spark, data_dir, "documents"), vocabulary(name="byte_bpe_50k.json"),
+                                        vocabulary(name="piece_bpe_32k.model"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return ranking.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)

@@ -53,6 +53,20 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, most: int = CHUNK_BYT
             row = stop
 
 
+def joined(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring batches together, until they hold ``most`` bytes."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= most:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def widened(docs: DataFrame, columns: str) -> StructType:
     """The schema of ``docs`` with more columns, given as DDL."""
     return StructType([*docs.schema.fields, *StructType.fromDDL(columns).fields])
@@ -104,7 +118,8 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return RangeHasher(values)(starts, ends)
 
 
-def words_of(column: pa.Array, separators: np.ndarray = SPACE) -> Words:
+def words_of(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = True) -> Words:
+    """The words of a text column; without ``fold``, capitals have their own hashes."""
     data, ends = text_bytes(column)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -116,7 +131,7 @@ def words_of(column: pa.Array, separators: np.ndarray = SPACE) -> Words:
     after = np.concatenate([inside[1:], [False]])
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     stops = np.flatnonzero(inside & (~after | cut[1:])) + 1
-    return Words(range_hashes(_FOLDED[data], starts, stops), starts, stops, np.searchsorted(starts, ends))
+    return Words(range_hashes((_FOLDED if fold else _LETTERS)[data], starts, stops), starts, stops, np.searchsorted(starts, ends))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,6 +142,19 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(words.hashes, starts, starts + size), starts + size <= row_end[: len(starts)]
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of the first of each distinct hash, and for every hash the number of its kind."""
+    kind = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    first = np.zeros(int(kind.max(initial=-1)) + 1, np.int64)
+    first[kind[::-1]] = np.arange(len(kind))[::-1]
+    return first, kind
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest of each ``width`` neighbouring values."""
     have = 1
