@@ -290,7 +290,7 @@ def compare_tokenizers(docs: DataFrame, first: str, second: str) -> DataFrame:
     most = totals.groupBy(F.shiftright("pair", 32).alias("token")).agg(F.max("total").alias("most"))
     totals = cut_lineage(totals.join(most, F.shiftright("pair", 32) == F.col("token")).select("pair", "total", (F.col("total") == F.col("most")).alias("best")),
                          "pair-totals")
-    back = held.select("block", "pair").join(totals, "pair")
+    back = held.select(F.col("block").alias("of_block"), "pair").join(totals, "pair")
 
     def score(rows: pa.Table, pairs: pa.Table) -> pa.Table:
         own = rows.filter(pc.is_valid(rows.column("pairs")))
@@ -307,7 +307,7 @@ def compare_tokenizers(docs: DataFrame, first: str, second: str) -> DataFrame:
         kept = {x: rows.column(x) for x in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
         return pa.table(kept | {"n_best": sums[0], "count_sum": sums[1]}).select(OUT)
 
-    return blocks.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(back.groupBy("of_block")).applyInArrow(
         score, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
