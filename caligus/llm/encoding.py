@@ -20,7 +20,7 @@ import regex
 from caligus.llm.words import distinct, ranges, text_bytes, words_of
 
 #: Words that a worker remembers at once.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 
 def byte_letters() -> list[str]:
@@ -86,7 +86,7 @@ PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
 
 
 def by_pieces(spec: dict, piece_ids: Callable[[str], list[int]], whole: Callable[[list[str]], list[list[int]]],
-              most: int = REMEMBERED) -> Callable[[list[str]], list[list[int]]]:
+              most: int = REMEMBERED // 2) -> Callable[[list[str]], list[list[int]]]:
     """Ids of words by the pieces into which the vocabulary's own pattern splits them.
 
     ``whole`` encodes words with rare letters or with strings of special tokens.
