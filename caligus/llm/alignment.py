@@ -34,9 +34,9 @@ from caligus.llm.encoding import byte_letters
 from caligus.llm.words import RangeHasher, _LETTERS, chunks, distinct, joined, ranges, text_bytes, widened
 from caligus.session import cut_lineage
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Words that a worker remembers at once.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Bytes after which a space surely is the only white space: no white-space character starts with them.
 _SOLID = np.array([b > 32 and b not in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
