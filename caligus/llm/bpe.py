@@ -11,49 +11,46 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from caligus.llm.encoding import byte_letters
+from caligus.llm.encoding import byte_letters, word_encoder
 from caligus.llm.words import chunks, widened
 
-#: Words that a worker remembers at once; the memory starts anew when it is full.
-REMEMBERED = 300_000
-
 
 class Codec:
-    """Encoder and decoder of one vocabulary."""
+    """Encoder and decoder of one vocabulary; the library only folds letters and splits texts into words."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
 
-    def __init__(self, spec: dict):
-        model = spec["model"]
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        library, model = Tokenizer.from_file(path), spec["model"]
+        self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"] or ""
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = {i: s for s, i in chain(self.ids.items(), self.special.items())}
-        letters = byte_letters()
-        self.inner = [self.ids.get(c) for c in letters]
-        self.last = [self.ids.get(c + self.end) for c in letters]
-        split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pieces = regex.compile(split).findall
+        strings = {i: s for s, i in chain(self.ids.items(), self.special.items())}
+        self.strings = pa.array([strings.get(i, "") for i in range(max(strings) + 1)])
+        self.letters = byte_letters()
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.words: dict[str, tuple[int, ...]] = {}
-
-    def word(self, word: str) -> tuple[int, ...]:
-        """Ids of one word."""
-        raw = word.encode("utf-8", "replace")
-        ids = [self.inner[b] for b in raw[:-1]] + [self.last[raw[-1]]]
-        if None in ids:
-            ids = [i for i in ids if i is not None]
+        self.column = word_encoder(spec, lambda piece: self.word("".join([self.letters[b] for b in piece.encode()])), self.whole)
+
+    def word(self, word: str) -> list[int]:
+        """Ids of one word, given with a letter for each of its bytes."""
+        ids = [i for c in (*word[:-1], word[-1] + self.end) if (i := self.ids.get(c)) is not None]
         n, merges = len(ids), self.merges
         queue = [(*found, i, a, b) for i, (a, b) in enumerate(zip(ids, ids[1:])) if (found := merges.get((a, b)))]
         heapify(queue)
@@ -72,41 +69,30 @@ class Codec:
             h = before[i]
             if h >= 0 and (found := merges.get((ids[h], joined))):
                 heappush(queue, (*found, h, ids[h], joined))
-        return tuple(i for i in ids if i >= 0)
-
-    def plain(self, text: str) -> list[int]:
-        """Ids of a text without special tokens."""
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
-        pieces, known = self.pieces(text.lower()), self.words
-        missing = {p for p in pieces if p not in known}
-        if len(known) + len(missing) > REMEMBERED:
-            known.clear()
-            missing = set(pieces)
-        for piece in missing:
-            known[piece] = self.word(piece)
-        return list(chain.from_iterable(map(known.__getitem__, pieces)))
+        return [i for i in ids if i >= 0]
 
-    def encode(self, text: str | None) -> list[int]:
-        """Ids of a text; strings of special tokens become those tokens. Null is empty."""
-        if not text:
-            return []
-        if self.marks is None or not self.marks.search(text):
-            return self.plain(text)
+    def whole(self, text: str) -> list[int]:
+        """Ids of any text; strings of special tokens become those tokens."""
         ids: list[int] = []
-        for part in self.marks.split(text):
-            ids += [self.special[part]] if part in self.special else self.plain(part)
+        for part in self.marks.split(text) if self.marks else [text]:
+            if part in self.special:
+                ids.append(self.special[part])
+            elif part:
+                ids += chain.from_iterable(self.word(piece) for piece, _ in self.split(self.normalize(part)))
         return ids
 
+    def encode(self, text: str | None) -> list[int]:
+        """Ids of a text; null is empty."""
+        return self.column(pa.array([text], pa.string())).values.tolist()
+
     def decode(self, ids: Iterable[int]) -> str:
         """The vocabulary's strings of the ids, joined by a space."""
-        return " ".join(map(self.strings.__getitem__, ids))
+        return " ".join(self.strings.take(pa.array(ids, pa.int32())).to_pylist())
 
 
 @lru_cache(maxsize=2)
 def codec(path: str) -> Codec:
-    with open(path, encoding="utf-8") as file:
-        return Codec(json.load(file))
+    return Codec(path)
 
 
 def ship(docs: DataFrame, path: str) -> str:
@@ -124,9 +110,10 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     docs = docs.drop("token_ids")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = codec(SparkFiles.get(name)).encode
+        encode = codec(SparkFiles.get(name)).column
         for part in chunks(batches, "text"):
-            ids = pa.array([encode(text) for text in part.column("text").to_pylist()], pa.list_(pa.int32()))
+            ids = encode(part.column("text"))
+            ids = pa.ListArray.from_arrays(pa.array(ids.first, pa.int32()), pa.array(ids.values))
             yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "token_ids"])
 
     return docs.mapInArrow(run, widened(docs, "token_ids array<int>"))
@@ -142,15 +129,14 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(SparkFiles.get(name))
-        digest = lambda text: hashlib.sha256(text.encode("utf-8")).hexdigest()
+        numbers = pa.array(map(str, range(len(coder.strings))))
         for part in chunks(batches, "text"):
-            sizes, encoded, decoded = [], [], []
-            for text in part.column("text").to_pylist():
-                ids = coder.encode(text)
-                sizes.append(len(ids))
-                encoded.append(digest(" ".join(map(str, ids))))
-                decoded.append(digest(coder.decode(ids)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(encoded, pa.string()),
-                                              pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            ids = coder.column(part.column("text"))
+            digests = []
+            for strings in (numbers, coder.strings):
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ids.first, pa.int32()), strings.take(pa.array(ids.values))), " ")
+                digests.append(pa.array([hashlib.sha256(text).hexdigest() for text in texts.cast(pa.binary()).to_pylist()], pa.string()))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(ids.first)), *digests],
+                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

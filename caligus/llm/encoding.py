@@ -38,10 +38,13 @@ class Ids(NamedTuple):
 
 
 class WordEncoder:
-    """Encodes text columns with a function that gives the ids of each of a list of words."""
+    """Encodes text columns with a function that gives the ids of each of a list of words.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = REMEMBERED):
-        self.encode, self.most = encode, most
+    ``sides`` says between which bytes words may be cut further, as for ``words_of``.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = REMEMBERED, sides: np.ndarray | None = None):
+        self.encode, self.most, self.sides = encode, most, sides
         self.forget()
 
     def forget(self) -> None:
@@ -65,7 +68,7 @@ class WordEncoder:
 
     def __call__(self, column: pa.Array) -> Ids:
         """Ids of every text; nulls and texts of white space alone have none."""
-        words = words_of(column, fold=False)
+        words = words_of(column, fold=False, sides=self.sides)
         first, kind = distinct(words.hashes)
         if len(self.known) + len(first) > self.most:
             self.forget()
@@ -81,37 +84,46 @@ class WordEncoder:
         return Ids(self.values[ranges(self.starts[slots], sizes)], np.append(0, np.cumsum(sizes))[words.first])
 
 
-#: Words whose letters every version of Unicode knows and folds alike.
-PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
+#: Letters that every version of Unicode knows and folds alike, and words of such letters and ASCII signs.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+ONLY_LETTERS, PLAIN = re.compile(f"[{LETTERS}]+").fullmatch, re.compile(f"[!-~{LETTERS}]+").fullmatch
 
 
-def by_pieces(spec: dict, piece_ids: Callable[[str], list[int]], whole: Callable[[list[str]], list[list[int]]],
-              most: int = REMEMBERED // 2) -> Callable[[list[str]], list[list[int]]]:
-    """Ids of words by the pieces into which the vocabulary's own pattern splits them.
+def word_encoder(spec: dict, piece_ids: Callable[[str], list[int]], whole: Callable[[str], list[int]]) -> WordEncoder:
+    """Encoder for a vocabulary that folds letters, drops white space and splits words by a pattern.
 
-    ``whole`` encodes words with rare letters or with strings of special tokens.
+    ``piece_ids`` gives the ids of one piece of a word, ``whole`` those of a word with rare letters or with
+    a part of a special token in it.
     """
     split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-    special = tuple(t["content"] for t in spec["added_tokens"])
-    marks = {text[:2] for text in special}
+    signs = {c for token in spec["added_tokens"] for c in token["content"] if not c.isalnum()}
+    rare = re.compile("[" + re.escape("".join(sorted(signs))) + "]").search if signs else lambda word: None
+    # A letter or digit and a sign are never in one piece, but for the apostrophe and special tokens.
+    sides = np.array([1 if b < 128 and chr(b).isalnum() else 2 if 32 < b < 127 and chr(b) not in signs | {"'"} else 0 for b in range(256)], np.uint8)
     pieces: dict[str, list[int]] = {}
 
     def encode(words: list[str]) -> list[list[int]]:
-        if len(pieces) > most:
+        if len(pieces) > REMEMBERED // 2:
             pieces.clear()
         out: list[list[int]] = []
         for word in words:
-            ids: list[int] | None = None
-            if PLAIN(word) and not any(mark in word for mark in marks):
-                for piece in split(word.lower()):
-                    found = pieces.get(piece)
-                    if found is None:
-                        found = pieces[piece] = piece_ids(piece)
-                    ids = ids + found if ids else found
-            out.append(whole([word])[0] if ids is None else ids)
+            if ONLY_LETTERS(word):
+                parts = (word.lower(),)
+            elif PLAIN(word) and not rare(word):
+                parts = split(word.lower())
+            else:
+                out.append(whole(word))
+                continue
+            ids: list[int] = []
+            for piece in parts:
+                found = pieces.get(piece)
+                if found is None:
+                    found = pieces[piece] = piece_ids(piece)
+                ids = ids + found if ids else found
+            out.append(ids)
         return out
 
-    return encode
+    return WordEncoder(encode, sides=sides)
 
 
 @lru_cache(maxsize=2)
@@ -126,6 +138,5 @@ def library_encoder(path: str) -> WordEncoder:
     letters, tokenize = byte_letters(), library.model.tokenize
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    return WordEncoder(by_pieces(
-        spec, lambda piece: [t.id for t in tokenize("".join([letters[b] for b in piece.encode()]))],
-        lambda words: [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]))
+    return word_encoder(spec, lambda piece: [t.id for t in tokenize("".join([letters[b] for b in piece.encode()]))],
+                        lambda word: library.encode(word, add_special_tokens=False).ids)

@@ -118,8 +118,11 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return RangeHasher(values)(starts, ends)
 
 
-def words_of(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = True) -> Words:
-    """The words of a text column; without ``fold``, capitals have their own hashes."""
+def words_of(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = True, sides: np.ndarray | None = None) -> Words:
+    """The words of a text column; without ``fold``, capitals have their own hashes.
+
+    With ``sides``, words are also cut between a byte of side 1 and one of side 2.
+    """
     data, ends = text_bytes(column)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -127,6 +130,8 @@ def words_of(column: pa.Array, separators: np.ndarray = SPACE, fold: bool = True
     inside = ~separators[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[ends] = True
+    if sides is not None:
+        cut[1:-1] |= sides[data[:-1]] + sides[data[1:]] == 3
     before = np.concatenate([[False], inside[:-1]])
     after = np.concatenate([inside[1:], [False]])
     starts = np.flatnonzero(inside & (~before | cut[:-1]))

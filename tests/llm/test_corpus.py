@@ -74,6 +74,15 @@ def test_tokens_equal_the_library(spark):
         assert coder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_letter_of_any_alphabet_encodes_as_in_the_library():
+    library = Tokenizer.from_file(queries.vocabulary())
+    coder = bpe.codec(queries.vocabulary())
+    letters = [chr(c) for c in range(1, 0x32000) if not 0xD800 <= c < 0xE000]
+    for low in range(0, len(letters), 4096):
+        text = " ".join(f"a{c}b" for c in letters[low: low + 4096])
+        assert coder.encode(text) == library.encode(text, add_special_tokens=False).ids, hex(ord(letters[low]))
+
+
 def test_suffix_arrays_equal_sorting():
     rng = np.random.default_rng(0)
     for _ in range(200):
