@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from caligus.operators import numerics
-from caligus.operators.model import spread
+from caligus.operators.distributions import FITTING
+from caligus.operators.model import observed, spread
 
 DRAWS = 20_000
 #: Cells of the table of draws that a task holds at once.
@@ -22,12 +23,14 @@ CELLS = 1 << 21
 TIE = 1e-9
 
 
-def gap_draws(p_fit: np.ndarray, ref: np.ndarray, test: np.ndarray, fish: int, seed: int, draws: int = DRAWS) -> np.ndarray:
-    """Distance to ``test`` less distance to ``ref`` of the shares of ``fish`` counts drawn from ``p_fit``, per draw."""
-    bins = max(len(p_fit), len(ref), len(test))
+def gap_draws(seen: np.ndarray, shares: np.ndarray, ref: np.ndarray, test: np.ndarray, fish: int, seed: int, draws: int = DRAWS) -> np.ndarray:
+    """Distance to ``test`` less distance to ``ref`` of ``fish`` counts drawn from the bins ``seen``, per draw.
+
+    Counts beyond both models have the same way to either, so they are drawn as the first bin after them."""
+    bins = max(len(ref), len(test)) + 1
     below = [np.cumsum(np.pad(q, (0, bins - len(q))))[:-1] for q in (ref, test)]
-    seen = np.flatnonzero(p_fit)
-    weights = p_fit[seen] / p_fit[seen].sum()
+    seen, place = np.unique(np.minimum(seen, bins - 1), return_inverse=True)
+    weights = np.bincount(place, shares / shares.sum())
     random, found = np.random.default_rng(seed), []
     for at in range(0, draws, block := max(1, CELLS // bins)):
         drawn = np.zeros((min(block, draws - at), bins))
@@ -44,15 +47,15 @@ def series_confidence(pairs: DataFrame, rates: tuple[float, float, float]) -> Da
     one. ``p_better`` is the chance of that, and 95 % of gaps lie from ``gap_low`` to ``gap_high``. They are null
     if the exposure is negative or not finite. Draws depend on the file's name only, so runs repeat.
     """
-    rows = pairs.where("n_in_range > 0").select("source_object", "n_in_range", "states", "p_fit", "exposure", "exposure_const")
+    rows = pairs.where("n_in_range > 0").select("source_object", "n_in_range", "states", *FITTING, "exposure", "exposure_const")
 
     def judge(r) -> tuple:
         if not (np.isfinite(r.exposure) and r.exposure >= 0):
             return r.source_object, r.n_in_range, None, None, None, None
-        p_fit = np.asarray(r.p_fit, dtype=float)
+        counts = observed(r)
         ref, test = (numerics.clip_normalise(numerics.model_distribution(*rates, e, int(r.states))) for e in (r.exposure_const, r.exposure))
-        gap = numerics.score(p_fit, rates, r.exposure, int(r.states)) - numerics.score(p_fit, rates, r.exposure_const, int(r.states))
-        gaps = gap_draws(p_fit, ref, test, int(r.n_in_range), crc32(r.source_object.encode()))
+        gap = numerics.score(*counts, rates, r.exposure, int(r.states)) - numerics.score(*counts, rates, r.exposure_const, int(r.states))
+        gaps = gap_draws(*counts, ref, test, int(r.n_in_range), crc32(r.source_object.encode()))
         low, high = np.quantile(gaps, [0.025, 0.975], method="inverted_cdf")
         return r.source_object, r.n_in_range, gap, float((gaps < -TIE).mean()), float(low), float(high)
 

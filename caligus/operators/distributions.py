@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_TOP_BIN = 10
+#: Bins up to this one are listed even where no line has that count; beyond it only counts that occur are.
+ZERO_FILLED = 1_000_000
+#: The columns of a fitting distribution: the bins that occur, in order, and their shares.
+FITTING = ("bins", "shares")
 
 
 def top_bin(largest, max_count: int = -1):
@@ -37,19 +41,22 @@ def histogram_support(hist: DataFrame, max_count: int = -1) -> DataFrame:
             .select("source_object", "n_obs", "largest", "top_bin", "n_in_range", "states", "hist"))
 
 
-def p_fit_array(support: DataFrame) -> DataFrame:
-    """Adds p_fit: the fitting distribution on bins 0..M as an array<double>."""
-    return support.withColumn(
-        "p_fit",
-        F.transform(F.sequence(F.lit(0).cast("long"), F.col("top_bin")),
-                    lambda b: F.try_divide(F.coalesce(F.try_element_at(F.col("hist"), b), F.lit(0)).cast("double"),
-                                           F.col("n_in_range"))))
+def fitting_distribution(support: DataFrame) -> DataFrame:
+    """Adds ``bins`` and ``shares``: the bins of 0..M that occur and their shares of the lines there.
+
+    Their number is that of different counts, however large a count is. Both are empty without such lines."""
+    bins = F.array_sort(F.filter(F.map_keys("hist"), lambda b: (b >= 0) & (b <= F.col("top_bin"))))
+    return support.withColumn("bins", bins).withColumn(
+        "shares", F.transform("bins", lambda b: F.element_at("hist", b).cast("double") / F.col("n_in_range")))
 
 
 def observed_distribution(support: DataFrame) -> DataFrame:
-    """Zero-filled bins 0..M plus observed negative counts, with reported and fitting probability."""
-    negatives = F.filter(F.map_keys("hist"), lambda k: k < 0)
-    bins = F.concat(negatives, F.sequence(F.lit(0).cast("long"), F.col("top_bin")))
+    """Zero-filled bins 0..M plus observed negative counts, with reported and fitting probability.
+
+    A file whose counts go beyond ``ZERO_FILLED`` has no rows for the empty bins there."""
+    filled = F.sequence(F.lit(0).cast("long"), F.least("top_bin", F.lit(ZERO_FILLED)))
+    others = F.filter(F.map_keys("hist"), lambda k: (k < 0) | ((k > ZERO_FILLED) & (k <= F.col("top_bin"))))
+    bins = F.concat(others, filled)
     freq = F.coalesce(F.try_element_at(F.col("hist"), F.col("bin")), F.lit(0)).cast("long")
     return (support.select("source_object", "n_obs", "n_in_range", "top_bin", "hist", F.explode(bins).alias("bin"))
             .withColumn("freq", freq)
@@ -63,14 +70,12 @@ def downsample(support: DataFrame, n: int = 5) -> DataFrame:
     """Bin 0 plus n buckets of size floor((M+1)/n); bins above size*n are dropped."""
     length = F.col("top_bin") + 1
     size = F.floor(length / F.lit(n))
-    rows = (support.filter(F.lit(n) <= length)
-            .select("source_object", "hist", size.alias("size"),
-                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("top_bin"))).alias("bin")))
-    bucket = F.when(F.col("bin") == 0, F.lit(0)).otherwise(F.floor((F.col("bin") - 1) / F.col("size")) + 1)
-    return (rows.withColumn("bucket", bucket.cast("long"))
-            .filter(F.col("bucket") <= n)
-            .groupBy("source_object", "bucket")
-            .agg(F.sum(F.coalesce(F.try_element_at(F.col("hist"), F.col("bin")), F.lit(0))).cast("long").alias("freq")))
+    bucket = lambda b: F.when(b == 0, F.lit(0)).otherwise(F.floor((b - 1) / size) + 1).cast("long")
+    counts = F.filter(F.map_entries("hist"), lambda e: (e["key"] >= 0) & (e["key"] <= F.col("top_bin")))
+    none = F.transform(F.sequence(F.lit(0), F.lit(n)), lambda j: F.struct(j.cast("long").alias("bucket"), F.lit(0).cast("long").alias("freq")))
+    found = F.transform(counts, lambda e: F.struct(bucket(e["key"]).alias("bucket"), e["value"].alias("freq")))
+    rows = support.filter(F.lit(n) <= length).select("source_object", F.inline(F.concat(none, found)))
+    return rows.filter(F.col("bucket") <= n).groupBy("source_object", "bucket").agg(F.sum("freq").cast("long").alias("freq"))
 
 
 def cage_vs_file(cage_hist: DataFrame) -> DataFrame:

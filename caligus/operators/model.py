@@ -1,6 +1,6 @@
 """The accumulation model on Spark: predict, score and calibrate every file's model at once.
 
-Each sampling file reduces to one row (its fitting distribution as an array, its number of
+Each sampling file reduces to one row (the counts that occur and their shares, its number of
 states and its exposures) on the JVM side. Python workers then see one small row per group
 through Arrow batches (``mapInPandas``); the matrix exponentials and the searches run there
 in NumPy. Rows are spread over tasks first so the fits run in parallel.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caligus.operators import numerics
+from caligus.operators.distributions import FITTING
 
 DEFAULT_RATES = (0.02, 0.02, 0.01)
 FORCING_FILE = "density_1.csv"
@@ -65,7 +66,8 @@ def spread(df: DataFrame) -> DataFrame:
     Round-robin on purpose: a hash repartition on the group key is dropped when the previous
     aggregate already has that partitioning, and adaptive execution then packs the few small
     rows of that aggregate into one task, which would run every fit serially."""
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism) * 4
+    spark = df.sparkSession  # with dynamic allocation the slots of the moment say little
+    n = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n)
 
 
@@ -88,20 +90,25 @@ def _predict_rows(pdf: pd.DataFrame) -> dict:
     return {"p": p}
 
 
+def observed(row) -> tuple[np.ndarray, np.ndarray]:
+    """The bins and shares of a row's fitting distribution."""
+    return np.asarray(row.bins, dtype=np.int64), np.asarray(row.shares, dtype=float)
+
+
 def _score_rows(pdf: pd.DataFrame) -> dict:
-    d = [numerics.score(np.asarray(r.p_fit, dtype=float), (r.k_inf, r.k_acc, r.k_fall), r.E, int(r.states))
+    d = [numerics.score(*observed(r), (r.k_inf, r.k_acc, r.k_fall), r.E, int(r.states))
          for r in pdf.itertuples(index=False)]
     return {"dist": d}
 
 
 def predict(df: DataFrame) -> DataFrame:
     """Adds ``p`` (array<double>): F(bin)/100 for bins 0..states-1 at the row's rates and E."""
-    cols = [c for c in df.columns if c not in ("p_fit", "hist")]
+    cols = [c for c in df.columns if c not in (*FITTING, "hist")]
     return _map(df.select(*cols), _predict_rows, [T.StructField("p", T.ArrayType(T.DoubleType()))])
 
 
 def score(df: DataFrame) -> DataFrame:
-    """Adds ``dist``: distance of p_fit from the clipped, renormalised model at the row's rates."""
+    """Adds ``dist``: distance of the fitting distribution from the clipped, renormalised model at the row's rates."""
     cols = [c for c in df.columns if c != "hist"]
     return _map(df.select(*cols), _score_rows, [T.StructField("dist", T.DoubleType())])
 
@@ -123,7 +130,7 @@ def fit(pairs: DataFrame, start=DEFAULT_RATES, max_iter: int = 800) -> DataFrame
     """Calibrate the rates of every pair for series ``ref`` and ``test`` (see numerics.fit_rates).
 
     A pair whose fit breaks off has null rates and distance."""
-    rows = pairs.select("source_object", "p_fit", "states", "exposure_const", "exposure")
+    rows = pairs.select("source_object", *FITTING, "states", "exposure_const", "exposure")
     start = tuple(float(x) for x in start)
 
     def run(batches):
@@ -131,7 +138,7 @@ def fit(pairs: DataFrame, start=DEFAULT_RATES, max_iter: int = 800) -> DataFrame
             out = []
             for r in pdf.itertuples(index=False):
                 try:
-                    res = numerics.fit_rates(np.asarray(r.p_fit, dtype=float), int(r.states),
+                    res = numerics.fit_rates(*observed(r), int(r.states),
                                              [float(r.exposure_const), float(r.exposure)], start, max_iter)
                 except (ArithmeticError, ValueError, MemoryError, np.linalg.LinAlgError):
                     res = [{}, {}]  # without a distance the job counts as failed, and the others go on
