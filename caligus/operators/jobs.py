@@ -75,7 +75,7 @@ def density_validation(jobs: DataFrame, hist: DataFrame, series: DataFrame, max_
                                                  F.col("signal").alias("count_signal"))
     support = dist.histogram_support(smp.working_histogram(hist))
     expo = session.cut_lineage(fc.exposure(fc.scan_forcing(job_forcing(jobs, series))), "job_exposure")
-    pairs = (dist.p_fit_array(support)
+    pairs = (dist.fitting_distribution(support)
              .join(expo, "source_object"))
     fits = mdl.fit(pairs, max_iter=max_iter).withColumnRenamed("source_object", "key")
     numbers = (pairs.select(F.col("source_object").alias("key"), "n_obs", "top_bin", "exposure")

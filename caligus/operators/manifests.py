@@ -7,6 +7,8 @@ documents are checked together and no document is handled on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ DEFAULT_NS = "https://meta.example.net/lice/schema/"
 DCT = "http://purl.org/dc/terms/"
 ROLES = ("descriptive", "collected", "modelled")
 XSD_ANY_URI = "http://www.w3.org/2001/XMLSchema#anyURI"
+XSD_STRING = "http://www.w3.org/2001/XMLSchema#string"
 
 # Properties each descriptor must carry exactly once, by node kind.
 REQUIRED_ONCE = {
@@ -87,6 +90,33 @@ def node_values(triples: DataFrame, props: dict[str, str]) -> DataFrame:
     return triples.groupBy("uuid", F.col("s").alias("node")).agg(*aggs)
 
 
+def value_types(ns: str = DEFAULT_NS) -> list[tuple[str, str, str]]:
+    """The type that values of each property must have, as (kind of node, property, type)."""
+    typed = {
+        "uri": {"table": ("resource_path", "schema_path_yaml", "schema_path_ttl")},
+        "string": {"manifest": ("local_version",), "table": ("resource_hash",), "job": ("job_type",), "scope": ("column",)},
+        "node": {"manifest": ("tables", "jobs"), "job": tuple("job_scope_" + role for role in ROLES), "scope": ("variable", "table")},
+    }
+    own = [(kind, ns + name, required) for required, kinds in typed.items() for kind, names in kinds.items() for name in names]
+    return own + [(kind, DCT + name, "string") for kind in ("manifest", "table", "job") for name in ("title", "description")]
+
+
+def typed_values(triples: DataFrame, nodes: dict[str, DataFrame], ns: str = DEFAULT_NS) -> DataFrame:
+    """Rows (uuid, kind, node, property, required, value, mistyped), one for each value of a property with a type."""
+    rules = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.lit(p).alias("property"), F.lit(r).alias("required"))
+                                for k, p, r in value_types(ns))))
+    rules = triples.sparkSession.range(1).select(rules.alias("r")).select("r.*")
+    kinds = [nodes[name].select("uuid", F.lit(kind).alias("kind"), F.col(name).alias("node"))
+             for name, kind in (("root", "manifest"), ("table", "table"), ("job", "job"), ("scope", "scope"))]
+    all_nodes = reduce(DataFrame.unionByName, kinds).distinct()
+    values = triples.select("uuid", F.col("s").alias("node"), F.col("p").alias("property"), F.col("o").alias("value"), "o_kind", "datatype", "lang")
+    literal = F.col("o_kind") == "literal"
+    fits = (F.when(F.col("required") == "node", ~literal).when(F.col("required") == "uri", literal & (F.col("datatype") == XSD_ANY_URI))
+            .otherwise(literal & (F.col("datatype") == XSD_STRING) & F.col("lang").isNull()))
+    return values.distinct().join(rules, "property").join(all_nodes, ["uuid", "kind", "node"]).select(
+        "uuid", "kind", "node", "property", "required", "value", (~F.coalesce(fits, F.lit(False))).alias("mistyped"))
+
+
 def _props(ns: str) -> dict[str, str]:
     names = ("local_version", "tables", "jobs", "resource_path", "schema_path_yaml", "schema_path_ttl",
              "resource_hash", "job_type", "column", "variable", "table")

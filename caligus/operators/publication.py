@@ -55,17 +55,39 @@ def archive_inputs(objects: DataFrame, runs: DataFrame, store_path: str, batch_i
     keep = runs.filter(~F.coalesce(F.col("signal") == "see_pre", F.lit(False))).select("uuid")
     files = (objects.filter(F.col("file") != INDEX_FILE).join(keep, "uuid", "left_semi")
              .groupBy("uuid", "file")
-             .agg(F.max_by(F.struct("generation", "md5_hash", "name"), "generation").alias("v"))
+             .agg(F.max(F.struct("generation", "listed_at", "md5_hash", "name")).alias("v"))
              .select("uuid", "file", F.concat("uuid", F.lit("/"), "file").alias("path"),
                      F.col("v.generation").alias("generation"), F.col("v.md5_hash").alias("md5_hash"),
                      F.col("v.name").alias("source_name")))
     append_new(files, store_path, batch_id, ["uuid", "path", "generation"])
     archived = spark.read.parquet(store_path)
     latest = (archived.groupBy("uuid", "path")
-              .agg(F.max_by(F.struct("file", "generation", "md5_hash"), F.struct("generation", "written_at")).alias("v")))
+              .agg(F.max_by(F.struct("file", "generation", "md5_hash", "source_name"), F.struct("generation", "written_at")).alias("v")))
     return latest.join(files.select("uuid", "path"), ["uuid", "path"], "left_semi").select(
         "uuid", F.col("v.file").alias("file"), "path", F.col("v.generation").alias("generation"),
-        F.col("v.md5_hash").alias("md5_hash"))
+        F.col("v.md5_hash").alias("md5_hash"), F.col("v.source_name").alias("source_name"))
+
+
+def archive_contents(archived: DataFrame, bodies: DataFrame, store_path: str, batch_id: str) -> DataFrame:
+    """Store the texts of archived files and read them back: rows (uuid, file, path, content, md5, n_same).
+
+    The archive has two tables: ``texts`` holds each distinct text once, under its SHA-256, and ``references`` says which
+    text a path had at which generation. Repeating a batch adds nothing. Files without a text are left out."""
+    texts = bodies.where("content is not null").groupBy(F.col("name").alias("source_name"), "generation").agg(F.max("content").alias("content"))
+    held = archived.join(texts, ["source_name", "generation"]).withColumn("digest", F.sha2("content", 256))
+    held = session.cut_lineage(held.select("uuid", "file", "path", "generation", "digest", "content"), "archived_texts")
+    append_new(held.select("digest", "content").dropDuplicates(["digest"]), store_path + "/texts", batch_id, ["digest"])
+    references = held.select("uuid", "file", "path", "generation", "digest")
+    append_new(references, store_path + "/references", batch_id, ["uuid", "path", "generation", "digest"])
+    spark = archived.sparkSession
+    stored = read_store(spark, store_path + "/references")
+    if stored is None:
+        return held.select("uuid", "file", "path", "content", F.lit("").alias("md5"), F.lit(0).cast("long").alias("n_same"))
+    latest = stored.groupBy("uuid", "path").agg(F.max_by(F.struct("file", "digest"), F.struct("generation", "written_at")).alias("v"))
+    latest = latest.join(held.select("uuid", "path"), ["uuid", "path"], "left_semi").select("uuid", "path", "v.*")
+    blobs = spark.read.parquet(store_path + "/texts").select("digest", "content").dropDuplicates(["digest"])
+    same = latest.groupBy("digest").agg(F.count("*").alias("n_same")).join(blobs, "digest").withColumn("md5", content_md5(F.col("content")))
+    return latest.join(same, "digest").select("uuid", "file", "path", "content", "md5", "n_same")
 
 
 def mint_ids(admitted: DataFrame, indexes: DataFrame, specs: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:

@@ -47,8 +47,8 @@ def file_exposure(t: Tables) -> DataFrame:
 
 
 def model_pairs(t: Tables) -> DataFrame:
-    """Working sampling files paired with their folder's forcing exposure, with p_fit."""
-    return mdl.pair_with_forcing(dist.p_fit_array(file_support(t)), file_exposure(t))
+    """Working sampling files paired with their folder's forcing exposure, with the fitting distribution."""
+    return mdl.pair_with_forcing(dist.fitting_distribution(file_support(t)), file_exposure(t))
 
 
 # ---- sampling files ---------------------------------------------------------------------
@@ -104,7 +104,7 @@ def l2_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- forcing files ----------------------------------------------------------------------
 
 def scan_forcing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.scan_forcing(Tables(spark, data_dir).density_series)
+    return fc.scan_forcing(Tables(spark, data_dir).density_series).drop("prev_max")
 
 
 def forcing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def predict_distribution(spark: SparkSession, data_dir: str, rates=mdl.DEFAULT_R
 
 def score_parameters(spark: SparkSession, data_dir: str, candidates=mdl.DEFAULT_CANDIDATES) -> DataFrame:
     rows = mdl.with_candidates(mdl.with_series(model_pairs(Tables(spark, data_dir))), candidates)
-    scored = mdl.score(rows.select("source_object", "candidate", "series", "E", "states", "p_fit",
+    scored = mdl.score(rows.select("source_object", "candidate", "series", "E", "states", *dist.FITTING,
                                    "k_inf", "k_acc", "k_fall"))
     return scored.select("source_object", "candidate", "series", "dist")
 
@@ -146,7 +146,7 @@ def score_parameters(spark: SparkSession, data_dir: str, candidates=mdl.DEFAULT_
 def _default_scores(t: Tables, rates=mdl.DEFAULT_RATES) -> DataFrame:
     pairs = model_pairs(t)
     rows = mdl.with_rates(mdl.with_series(pairs), rates)
-    scored = mdl.score(rows.select("source_object", "series", "E", "states", "p_fit", "k_inf", "k_acc", "k_fall"))
+    scored = mdl.score(rows.select("source_object", "series", "E", "states", *dist.FITTING, "k_inf", "k_acc", "k_fall"))
     return (scored.groupBy("source_object")
             .pivot("series", ["ref", "test"]).agg(F.first("dist"))
             .withColumnRenamed("ref", "dist_ref").withColumnRenamed("test", "dist_test")
@@ -172,9 +172,14 @@ def poisson_grid_scores(spark: SparkSession, data_dir: str, grid=POISSON_GRID) -
 
     Computed natively: a fold over bins 0..M-1 carries the Poisson pmf and CDF by the
     recurrence pmf(n+1) = pmf(n) * lambda / (n+1); the tail beyond M is lambda minus the
-    summed survival of the head."""
-    support = dist.p_fit_array(file_support(Tables(spark, data_dir)))
-    rows = support.select("source_object", "p_fit", "top_bin",
+    summed survival of the head. The fold ends where the Poisson tail vanishes for every mean of the
+    grid; counts beyond are moved down to there."""
+    end = int(max(grid) + 12 * max(grid) ** 0.5 + 100)
+    support = dist.fitting_distribution(file_support(Tables(spark, data_dir)))
+    far = F.aggregate(F.arrays_zip("bins", "shares"), F.lit(0.0), lambda acc, x: acc + x["shares"] * F.greatest(x["bins"] - F.lit(end), F.lit(0)))
+    head = F.transform(F.sequence(F.lit(0).cast("long"), F.least("top_bin", F.lit(end))),
+                       lambda b: F.try_divide(F.coalesce(F.try_element_at("hist", b), F.lit(0)).cast("double"), F.col("n_in_range")))
+    rows = support.select("source_object", head.alias("p_fit"), F.least("top_bin", F.lit(end)).alias("top_bin"), far.alias("far"),
                           F.explode(F.array(*[F.lit(float(g)) for g in grid])).alias("lambda"))
     lam = F.col("lambda")
     init = F.struct(F.exp(-lam).alias("pmf"), F.exp(-lam).alias("cdf"), F.lit(0.0).alias("pobs"),
@@ -189,7 +194,7 @@ def poisson_grid_scores(spark: SparkSession, data_dir: str, grid=POISSON_GRID) -
 
     folded = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("top_bin") - 1), init, step)
     scored = rows.withColumn("f", folded).select(
-        "source_object", "lambda", (F.col("f.head") + F.greatest(lam - F.col("f.surv"), F.lit(0.0))).alias("dist"))
+        "source_object", "lambda", (F.col("f.head") + F.greatest(lam - F.col("f.surv"), F.lit(0.0)) + F.col("far")).alias("dist"))
     w = Window.partitionBy("source_object").orderBy("dist", "lambda")
     return scored.withColumn("rank", F.row_number().over(w))
 
@@ -200,12 +205,14 @@ FIT_POISSON_SCHEMA = T.StructType([
 
 
 def fit_poisson_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, the Poisson mean closest to the observed distribution in earth mover's distance."""
-    support = dist.p_fit_array(file_support(Tables(spark, data_dir))).select("source_object", "n_obs", "p_fit")
+    """Per file, the Poisson mean closest to the observed distribution in earth mover's distance.
+
+    Null for a file with a count beyond ``numerics.MOST_POISSON_BINS``."""
+    support = dist.fitting_distribution(file_support(Tables(spark, data_dir))).select("source_object", "n_obs", "top_bin", *dist.FITTING)
 
     def run(batches):
         for pdf in batches:
-            res = [numerics.fit_poisson(np.asarray(p, dtype=float)) for p in pdf["p_fit"]]
+            res = [numerics.fit_poisson(*mdl.observed(r), int(r.top_bin)) for r in pdf.itertuples(index=False)]
             yield pd.DataFrame({"source_object": pdf["source_object"], "n_obs": pdf["n_obs"],
                                 "lambda_hat": [r[0] for r in res], "min_dist": [r[1] for r in res]})
 
@@ -228,7 +235,7 @@ def _model_arrays(t: Tables, rates=mdl.DEFAULT_RATES) -> DataFrame:
 
 
 def _positive_at(arr: str, b):
-    v = F.when(b >= 0, F.try_element_at(F.col(arr), (b + 1).cast("int")))
+    v = F.when((b >= 0) & (b < F.size(arr)), F.try_element_at(F.col(arr), (b + 1).cast("int")))
     return F.when(v > 0, v).otherwise(F.lit(0.0))
 
 
@@ -248,9 +255,9 @@ def fit_summary(spark: SparkSession, data_dir: str, rates=mdl.DEFAULT_RATES) ->
     t = Tables(spark, data_dir)
     pairs = model_pairs(t)
     rows = mdl.with_rates(mdl.with_series(pairs), rates)
-    scored = mdl.score(rows.select("source_object", "series", "E", "states", "p_fit", "k_inf", "k_acc", "k_fall",
+    scored = mdl.score(rows.select("source_object", "series", "E", "states", *dist.FITTING, "k_inf", "k_acc", "k_fall",
                                    "n_in_range"))
-    peak = F.array_max("p_fit")
+    peak = F.array_max("shares")
     peaks = pairs.select("source_object", peak.alias("peak_p"))
     return (scored.join(peaks, "source_object")
             .select("source_object", "series", *[F.round(c, 4).alias(c) for c in ("k_inf", "k_acc", "k_fall", "dist")],
@@ -259,13 +266,12 @@ def fit_summary(spark: SparkSession, data_dir: str, rates=mdl.DEFAULT_RATES) ->
 
 def chart_series(spark: SparkSession, data_dir: str, k: int | None = None, rates=mdl.DEFAULT_RATES) -> DataFrame:
     t = Tables(spark, data_dir)
-    obs = dist.p_fit_array(file_support(t)).select("source_object", F.lit("obs").alias("series"),
-                                                     F.col("p_fit").alias("p"))
+    obs = dist.observed_distribution(file_support(t)).where("bin >= 0").select(
+        "source_object", F.lit("obs").alias("series"), "bin", F.col("p_fit").alias("p"))
     obs = obs.join(model_pairs(t).select("source_object"), "source_object", "left_semi")
-    model = _predicted(t, rates).select("source_object", "series", "p")
-    both = obs.unionByName(model).select("source_object", "series", F.posexplode("p").alias("pos", "p"))
-    out = both.select("source_object", "series", F.col("pos").cast("long").alias("bin"),
-                      (F.col("pos") + 1).cast("int").alias("position"), "p")
+    model = _predicted(t, rates).select("source_object", "series", F.posexplode("p").alias("bin", "p"))
+    out = obs.unionByName(model).select("source_object", "series", F.col("bin").cast("long").alias("bin"),
+                                        F.try_add("bin", F.lit(1)).try_cast("int").alias("position"), "p")
     if k is not None:
         out = out.filter(F.col("position") <= k)
     return out
@@ -312,7 +318,7 @@ def export_fit_csv(spark: SparkSession, data_dir: str, sep: str = "\t", rates=md
         "source_object", F.col("bin").alias("count"), "obs", "ref", "test")
     pairs = model_pairs(t)
     rows = mdl.with_rates(mdl.with_series(pairs), rates)
-    rates_tbl = mdl.score(rows.select("source_object", "series", "E", "states", "p_fit", "k_inf", "k_acc", "k_fall")) \
+    rates_tbl = mdl.score(rows.select("source_object", "series", "E", "states", *dist.FITTING, "k_inf", "k_acc", "k_fall")) \
         .select("source_object", "series", "k_inf", "k_acc", "k_fall", "dist")
     path = out_dir or session.fresh_dir(spark, "fit_csv")
     table.repartition("source_object").sortWithinPartitions("source_object", "count") \

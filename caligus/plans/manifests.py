@@ -147,6 +147,17 @@ def check_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ManifestGraphs(spark, data_dir).problems
 
 
+def check_value_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per manifest and property, how many values have another type than it requires.
+
+    Those values are written to ``out_dir`` with their node."""
+    g = ManifestGraphs(spark, data_dir)
+    values = session.cut_lineage(mf.typed_values(g.triples, g.nodes, g.ns), "typed_values")
+    values.where("mistyped").drop("mistyped").write.mode("errorifexists").parquet(out_dir or session.fresh_dir(spark, "mistyped_values"))
+    return values.groupBy("uuid", "kind", "property", "required").agg(
+        F.count("*").alias("n_values"), F.count_if("mistyped").alias("n_mistyped"))
+
+
 def check_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return ManifestGraphs(spark, data_dir).resources
 

@@ -181,7 +181,13 @@ def publish_results(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def archive_inputs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    return Batch(spark, data_dir, store_dir).archived
+    return Batch(spark, data_dir, store_dir).archived.drop("source_name")
+
+
+def archive_contents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Texts of every processed submission's manifests and schemas, as the archive gives them back."""
+    b = Batch(spark, data_dir, store_dir)
+    return pb.archive_contents(b.archived, b.t.object_bodies, b.path("archive_texts"), b.batch_id)
 
 
 def mint_ids(spark: SparkSession, data_dir: str, default_base: str = pb.DEFAULT_BASE) -> DataFrame:

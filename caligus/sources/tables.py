@@ -63,6 +63,14 @@ class Tables:
         raise AttributeError(name)
 
 
+class ListedTables(Tables):
+    """The tables with another listing, such as the rows that a stream has seen."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, listing: DataFrame):
+        super().__init__(spark, data_dir)
+        self.bucket_listing = listing
+
+
 class EarlierTables(Tables):
     """The tables as they were at a time: only objects listed before it, and their bodies."""
 

@@ -7,7 +7,7 @@ from caligus.plans import comparisons, density
 
 def test_gap_draws_match_binomial():
     # Two bins and models at either end: the gap depends on the share in bin 0 alone.
-    gaps = confidence.gap_draws(np.array([0.5, 0.5]), np.array([1.0, 0.0]), np.array([0.0, 1.0]), fish=3, seed=1)
+    gaps = confidence.gap_draws(np.array([0, 1]), np.array([0.5, 0.5]), np.array([1.0, 0.0]), np.array([0.0, 1.0]), fish=3, seed=1)
     assert set(np.round(gaps, 9)) == {-1.0, round(-1 / 3, 9), round(1 / 3, 9), 1.0}
     assert abs((gaps < 0).mean() - 0.5) < 0.02 and abs((gaps == gaps.min()).mean() - 1 / 8) < 0.01
 
@@ -27,7 +27,7 @@ def test_shared_rates_are_no_worse_than_their_neighbours(spark, data_dir):
     pairs = density.model_pairs(density.Tables(spark, data_dir)).collect()
     for r in comparisons.fit_shared_rates(spark, data_dir).where("series = 'test'").collect():
         own = [p for p in pairs if p.source_object.startswith(r.owner + "/") and p.n_in_range and 0 <= p.exposure < np.inf]
-        mean = lambda rates: np.mean([numerics.score(np.array(p.p_fit), rates, p.exposure, p.states) for p in own])
+        mean = lambda rates: np.mean([numerics.score(np.array(p.bins), np.array(p.shares), rates, p.exposure, p.states) for p in own])
         rates = (r.k_inf, r.k_acc, r.k_fall)
         assert r.n_files == len(own) and r.mean_dist == pytest.approx(mean(rates), abs=1e-6)
         assert all(r.mean_dist <= 1.01 * mean([k * (step if i == j else 1) for j, k in enumerate(rates)]) for i in range(3) for step in (0.9, 1.1))

@@ -138,29 +138,87 @@ def test_distance_properties():
     p, q = p / p.sum(), q / q.sum()
     assert abs(numerics.emd_unit(p, q) - numerics.emd_unit(q, p)) < 1e-12
     assert numerics.emd_unit(p, p) == 0.0
-    assert numerics.score(p, (0.02, -0.01, 0.01), 168.0, 24) == math.inf
+    assert numerics.score(np.arange(len(p)), p, (0.02, -0.01, 0.01), 168.0, 24) == math.inf
 
 
 def test_fit_never_worse_and_recovers_planted():
     planted = numerics.model_distribution(0.03, 0.05, 0.004, 168.0, 30)[:16]
     p = planted / planted.sum()
-    res = numerics.fit_rates(p, 30, [168.0, 240.0])
+    res = numerics.fit_rates(np.arange(16), p, 30, [168.0, 240.0])
     for r, e in zip(res, (168.0, 240.0)):
         assert r["dist"] <= r["start_dist"]
         assert min(r["k_inf"], r["k_acc"], r["k_fall"]) >= 0
-        assert abs(numerics.score(p, (r["k_inf"], r["k_acc"], r["k_fall"]), e, 30) - r["dist"]) < 1e-6
+        assert abs(numerics.score(np.arange(len(p)), p, (r["k_inf"], r["k_acc"], r["k_fall"]), e, 30) - r["dist"]) < 1e-6
         assert r["dist"] < 0.05
 
 
 def test_poisson_fit_is_global_minimum():
     p = np.array([1, 5, 1, 2, 1, 3, 2, 1, 0, 1, 1, 0, 0, 0, 2], float)
     p /= p.sum()
-    lam, d = numerics.fit_poisson(p)
+    lam, d = numerics.fit_poisson(np.flatnonzero(p), p[p > 0], 14)
     grid = np.linspace(0.0, 40.0, 200001)
     assert d <= numerics.poisson_emd(p, grid).min() + 1e-9
     assert abs(numerics.poisson_emd(p, np.array([lam]))[0] - d) < 1e-12
 
 
+@pytest.mark.parametrize("rates,e", [((0.02, 0.02, 0.01), 168.0), ((0.5, 2.0, 0.01), 240.0), ((3.0, 1.0, 0.2), 500.0), ((0.02, 0.02, 0.0), 0.0)])
+def test_models_cut_by_mass_equal_whole_ones(rates, e):
+    whole = numerics._all_states(*rates, e, 2500)
+    cut = numerics.model_distribution(*rates, e, 2500)
+    assert len(cut) < 2500 and np.max(np.abs(whole[: len(cut)] - cut)) < 1e-11 and whole[len(cut):].sum() < 1e-11
+    p = np.zeros(1251)
+    p[[0, 3, 7, 1250]] = 0.4, 0.3, 0.2, 0.1
+    assert numerics.score(np.flatnonzero(p), p[p > 0], rates, e, 2500) == pytest.approx(numerics.emd_unit(p, numerics.clip_normalise(whole)), abs=1e-7)
+
+
+def test_one_huge_count_leaves_other_files_alone(spark, data_dir, monkeypatch):
+    """A made-up fish with three billion lice joins the sampling files of a folder."""
+    t = density.Tables(spark, data_dir)
+    name = density.score_default_rates(spark, data_dir).first().source_object
+    line = t.cage_samples.where(F.col("source_object") == name).limit(1)
+    huge = name.rsplit("/", 1)[0] + "/samples_huge.csv"
+    line = line.withColumns({"source_object": F.lit(huge), "total": F.lit("3000000000")})
+    wider = t.cage_samples.unionByName(line).unionByName(line.withColumns({"line_no": F.lit(-5).cast("long"), "total": F.lit("2")}))
+    queries = [density.observed_distribution, density.downsample, density.score_default_rates, density.poisson_grid_scores,
+               density.fit_poisson_rate, density.compare_distributions]
+    same = lambda r: tuple(f"{v:.9g}" if isinstance(v, float) else v for v in r)  # sums may come in another order
+    before = [set(map(same, f(spark, data_dir).collect())) for f in queries]
+    monkeypatch.setattr(density.Tables, "cage_samples", wider, raising=False)
+    monkeypatch.setattr(dist, "ZERO_FILLED", 1000)
+    found = [f(spark, data_dir).collect() for f in queries]
+    for old, new in zip(before, found):
+        assert {same(r) for r in new if r.source_object != huge} == old
+    own = [[r for r in rows if r.source_object == huge] for rows in found]
+    assert [(r.bin, r.prob) for r in own[0] if r.freq] == [(2, 0.5), (3_000_000_000, 0.5)]
+    assert {r.bucket: r.freq for r in own[1]} == {0: 0, 1: 1, 2: 0, 3: 0, 4: 0, 5: 1}
+    assert own[2][0].dist == pytest.approx(1.5e9, rel=1e-6)
+    fit = density.fitted(density.Tables(spark, data_dir)).where(F.col("source_object") == huge).collect() if own[2] else []
+    assert all(r.dist <= r.start_dist for r in fit)
+
+
+def test_series_scans_and_lookups_do_not_depend_on_blocks(spark, odd_dir, monkeypatch):
+    """Blocks of three lines against whole files, and a table of probes against brute force."""
+    series = density.Tables(spark, odd_dir).density_series
+    exposures = lambda forcing: fc.exposure(forcing).withColumn("exposure", F.round("exposure", 6))
+    whole = [f(series) for f in (lambda s: exposures(fc.scan_forcing(s)), fc.forcing_quality, fc.scan_forcing)]
+    want = [sorted(map(str, x.collect())) for x in whole]
+    monkeypatch.setattr(fc, "BLOCK_LINES", 3)
+    forcing = fc.scan_forcing(series)
+    assert [sorted(map(str, x.collect())) for x in (exposures(forcing), fc.forcing_quality(series), forcing)] == want
+    lines = {}
+    for r in forcing.orderBy("seq").collect():
+        lines.setdefault(r.source_object, []).append((r.time, r.density))
+    times = [-5.0, 0.0, 0.5, 24.0, 24.0, 36.0, 99.5, 1e6, math.nan, None]
+    own = [(f, t) for f, rows in lines.items() for t in times + [rows[len(rows) // 2][0]]] + [("no such file", 1.0)]
+    probes = spark.createDataFrame(own, "source_object string, probe double")
+    found = {(r.source_object, str(r.probe)): r.density for r in fc.forcing_as_of(forcing, probes).collect()}
+    assert found.keys() == {(f, str(t)) for f, t in own if f in lines}
+    for (name, probe), density_ in found.items():
+        rows = lines[name]
+        at = float(probe) if probe != "None" else math.nan
+        assert density_ == next((d for t, d in rows if t >= at), rows[-1][1]), (name, probe)
+
+
 def test_fit_rates_laws(spark, data_dir):
     rows = density.fit_rates(spark, data_dir).collect()
     assert rows
