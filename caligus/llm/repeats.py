@@ -3,9 +3,9 @@
 The corpus is cut so that equal strings of the given length meet in one shard. In each such string
 the place with the smallest rolling hash is its anchor; neighbouring strings with the same anchor
 form a piece. Anchors that occur once are dropped, and equal pieces are kept once, with a note whether there are
-more. The pieces of equal anchors are sorted together by their suffixes; a piece with equals enters
-twice. Where all pieces of an anchor have equals, none needs the others, so neighbouring ones are
-joined again before they are sorted.
+more. The pieces of equal anchors are sorted together by their suffixes. A piece with equals enters once, for the
+others to meet; that its own strings repeat is known from the note. Where all pieces of an anchor have equals, none
+needs the others, so neighbouring ones are joined again before they are sorted.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from caligus.session import cut_lineage
 
 ANCHOR_BYTES = 32
 SHARD_BYTES = 1 << 20
+#: Low bits of a rolling hash that give way to its place; the same in all chunks, so that all choose alike.
+PLACE_BITS = 23
 #: A place packs a digest of the text (so that rows with the same id stay apart), start and length.
 LENGTH_BITS, START_BITS = 10, 31
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
@@ -46,7 +48,7 @@ def pieces(docs: DataFrame, length: int) -> DataFrame:
             up, down = powers(len(data) + 1)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[:-1])])
             grams = mix((sums[ANCHOR_BYTES:] - sums[:-ANCHOR_BYTES]) * down[: len(data) - ANCHOR_BYTES + 1])
-            bits = np.uint64(int(len(data)).bit_length())
+            bits = np.uint64(max(PLACE_BITS, int(len(data)).bit_length()))
             least = sliding_min((grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64), length - ANCHOR_BYTES + 1)
             sizes = np.maximum(np.diff(ends) - length + 1, 0)
             starts = np.arange(sizes.sum()) + np.repeat(ends[:-1] - np.cumsum(sizes) + sizes, sizes)
@@ -79,7 +81,7 @@ def spans(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_in_shard(parts: list[bytes], twice: list[bool], length: int) -> list[np.ndarray]:
     """For each part, which of its bytes repeated strings cover."""
-    texts = [np.frombuffer(x, np.uint8) for x, again in zip(parts, twice) for _ in range(1 + again)]
+    texts = [np.frombuffer(x, np.uint8) for x in parts]
     joined = np.zeros(sum(map(len, texts)) + len(texts) + 1, np.uint16)
     begins = np.cumsum([0, *(len(x) + 1 for x in texts)])
     for at, x in zip(begins, texts):
@@ -87,10 +89,12 @@ def repeated_in_shard(parts: list[bytes], twice: list[bool], length: int) -> lis
         joined[at + len(x)] = 1
     starts = repeated_starts(joined, suffix_array(joined), length)
     starts[: len(joined) - length + 1] &= sliding_min(joined, length) > 1  # none that reaches beyond its part
+    for at, x, again in zip(begins, texts, twice):
+        if again:
+            starts[at: at + len(x) - length + 1] = True
     covered = np.cumsum(starts.astype(np.int32))
     covered[length:] -= covered[:-length].copy()
-    index = np.cumsum([0, *(1 + again for again in twice)])
-    return [covered[begins[i]: begins[i] + len(x)] > 0 for i, x in zip(index, parts)]
+    return [covered[at: at + len(x)] > 0 for at, x in zip(begins, parts)]
 
 
 def parts_of_texts(texts: DataFrame, length: int) -> DataFrame:
@@ -142,7 +146,7 @@ def repeats_of_pieces(parts: DataFrame, length: int) -> DataFrame:
                     yield solve(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[2]) * (1 + row[1])
+                size += len(row[2])
         yield solve(held)
 
     return parts.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, "anchor long, content long, borders array<int>")
