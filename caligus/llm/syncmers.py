@@ -2,8 +2,9 @@
 
 Words are hashed, and every run of ``K`` words whose smallest word hash comes first or last in it
 is an anchor. Whether a run is an anchor depends on nothing outside it, so a shared passage has the
-same anchors in every document, at positions that differ by a constant. A fingerprint holds the
-anchors with the smallest hashes, with their positions beside it.
+same anchors in every document, at positions that differ by a constant. About two of ``K`` runs are anchors,
+evenly along the text, and a fingerprint holds them all. Two fingerprints are alike as far as
+anchors match whose neighbours match at the same distance.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-K = 3
-KEPT = 64
+K = 5
 #: A packed anchor is its hash, without the low bits, and its word position in those bits.
-POSITION_BITS = 24
+POSITION_BITS = 28
+SHIFT_BITS = POSITION_BITS + 2
+#: Documents of neighbouring ids that are handled together, about.
+RANGE_ROWS = 5_000
 
 
 def bind(value: str, name: str, body: str) -> str:
@@ -22,56 +25,73 @@ def bind(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def anchors(text: str, k: int = K, kept: int = KEPT) -> Column:
-    """Packed anchors of a text column, smallest hashes first; of equal ones the first counts.
+def anchors(text: str, k: int = K) -> Column:
+    """Packed anchors of a text column, in the order of the text.
 
     A text without anchors, such as one of fewer than ``k`` words, is itself the only anchor.
     """
     at = [f"h[i + {j}]" for j in range(k)]
     inner = f"least({', '.join(at[1:-1])})" if k > 3 else at[1]
     mask = -(1 << POSITION_BITS)
-    run = f"if(least({at[0]}, {at[-1]}) <= {inner}, (xxhash64({', '.join(at)}) & {mask}L) | least(i, {(1 << POSITION_BITS) - 1}), null)"
-    found = f"array_sort(filter(transform(sequence(0, size(h) - {k}), i -> {run}), x -> x is not null))"
-    first = f"filter(a, (x, i) -> i = 0 or (x & {mask}L) <> (a[i - 1] & {mask}L))"
-    some = bind(found, "a", f"slice({first}, 1, {kept})")
+    run = f"if(least({at[0]}, {at[-1]}) <= {inner}, (xxhash64({', '.join(at)}) & {mask}L) | i, null)"
+    some = f"filter(transform(sequence(0, size(h) - {k}), i -> {run}), x -> x is not null)"
     whole = f"array(xxhash64(coalesce({text}, '')) & {mask}L)"
     hashes = f"transform(split(trim({text}), '\\\\s+'), w -> xxhash64(w))"
     some = f"if(size(h) >= {k}, {some}, cast(array() as array<bigint>))"
     return F.expr(bind(bind(hashes, "h", some), "s", f"if(size(s) > 0, s, {whole})"))
 
 
-def hashes(packed: str) -> str:
-    return f"transform({packed}, x -> shiftright(x, {POSITION_BITS}))"
+def positions(packed: str) -> str:
+    return f"transform({packed}, x -> cast(x & {(1 << POSITION_BITS) - 1}L as int))"
 
 
 def fingerprint(packed: str) -> Column:
-    """The anchors' hashes as one string of ten hex digits each."""
-    return F.expr(f"lower(array_join(transform({packed}, x -> substring(lpad(hex(x), 16, '0'), 1, 10)), ''))")
+    """The anchors' hashes in the order of the text, as one string of nine hex digits each."""
+    return F.expr(f"lower(array_join(transform({packed}, x -> substring(lpad(hex(x), 16, '0'), 1, 9)), ''))")
 
 
-def likeness(left: str, right: str, kept: int = KEPT) -> Column:
-    """Estimated share of common anchors in all anchors of two texts, from 0 to 1."""
-    least = f"slice(array_sort(array_union(a, b)), 1, {kept})"
-    share = f"size(array_intersect(array_intersect(a, b), u)) / size(u)"
-    return F.expr(bind(hashes(left), "a", bind(hashes(right), "b", bind(least, "u", share)))).cast("double")
+def matches(left: str, right: str) -> str:
+    """SQL for the anchors of ``left`` that ``right`` has too, in the order of the text.
+
+    Both are sorted together by hash and position; where one of the left comes right before one of the right
+    with the same hash, the two match. So anchors that repeat within a text pair up in turn. A match is packed:
+    its position in ``left`` above SHIFT_BITS, and below how much further on it is in ``right``, plus half their range.
+    """
+    tagged = lambda packed, side: f"transform({packed}, x -> shiftleft(x, 1) | {side})"
+    at = lambda x: f"(shiftright({x}, 1) & {(1 << POSITION_BITS) - 1}L)"
+    pair = f"i + 1 < size(m) and x & 1 = 0 and m[i + 1] & 1 = 1 and shiftright(x, {POSITION_BITS + 1}) = shiftright(m[i + 1], {POSITION_BITS + 1})"
+    match = f"shiftleft({at('x')}, {SHIFT_BITS}) | ({at('m[i + 1]')} - {at('x')} + {1 << SHIFT_BITS - 1}L)"
+    both = f"array_sort(concat({tagged(left, '0L')}, {tagged(right, '1L')}))"
+    return bind(both, "m", f"array_sort(filter(transform(m, (x, i) -> if({pair}, {match}, null)), x -> x is not null))")
+
+
+def likeness(left: str, right: str) -> Column:
+    """Share of the anchors of two texts that match in line with a neighbouring match, from 0 to 1."""
+    shift = lambda x: f"({x} & {(1 << SHIFT_BITS) - 1}L)"
+    steady = f"size(p) = 1 or (i > 0 and {shift('p[i - 1]')} = {shift('x')}) or (i + 1 < size(p) and {shift('p[i + 1]')} = {shift('x')})"
+    share = f"2 * size(filter(p, (x, i) -> {steady})) / (size({left}) + size({right}))"
+    return F.expr(f"if({left} = {right}, 1.0D, {bind(matches(left, right), 'p', share)})").cast("double")
 
 
-def next_texts(docs: DataFrame, span: int = 512) -> DataFrame:
-    """``docs`` (doc_id, text) with anchors, and ``next``: text and anchors of the next row by descending doc_id.
+def next_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with ``next``, the text of the next row by descending doc_id.
 
     After the last document comes the first. Rows without a doc_id come last; equal ids are in the
-    order of their texts. Rows are dealt out by ranges of ``span`` ids, and only the first document
-    of each range, and a list of the ranges, cross from one range to another.
+    order of their texts. Rows are dealt out by ranges of ids with about as many rows each, whatever gaps the ids
+    have, and only the first document of each range crosses from one range to another.
     """
-    docs = docs.withColumn("range", F.coalesce(F.floor(F.col("doc_id") / span), F.lit(-(1 << 62))))
-    firsts = docs.groupBy("range").agg(F.min_by("text", F.struct(-F.col("doc_id"), "text")).alias("text"))
-    ranges = docs.select("range").distinct().select(
-        F.col("range").alias("after"), F.coalesce(F.lead("range").over(Window.orderBy(F.desc("range"))),
-                                                  F.max("range").over(Window.partitionBy())).alias("range"))
-    firsts = firsts.join(ranges, "range").select(F.col("after").alias("range"), F.struct("text", anchors("text").alias("anchors")).alias("first"))
-    following = F.lead(F.struct("text", "anchors")).over(Window.partitionBy("range").orderBy(F.desc_nulls_last("doc_id"), "text"))
-    docs = docs.withColumn("anchors", anchors("text")).withColumn("next", following)
-    return docs.join(firsts, "range").withColumn("next", F.coalesce("next", "first")).drop("range", "first")
+    count = docs.agg(F.count("*")).first()[0]
+    number = max(1, -(-count // RANGE_ROWS))
+    shares = [i / number for i in range(1, number)] or [0.5]
+    borders = docs.agg(F.percentile_approx("doc_id", shares, 10 * number)).first()[0] or []
+    borders = F.array(*(F.lit(b).cast("long") for b in sorted(set(borders))))
+    docs = docs.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(F.filter(borders, lambda b: b < F.col("doc_id")))))
+    firsts = docs.groupBy("range").agg(F.min_by(F.struct("text"), F.struct(-F.col("doc_id"), "text")).alias("first"))
+    order = Window.orderBy(F.desc("range"))  # one row for each range
+    around = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = firsts.select("range", F.coalesce(F.lead("first").over(order), F.first("first").over(around)).alias("first"))
+    following = F.lead(F.struct("text")).over(Window.partitionBy("range").orderBy(F.desc_nulls_last("doc_id"), "text"))
+    return docs.withColumn("next", following).join(firsts, "range").withColumn("next", F.coalesce("next", "first")["text"]).drop("range", "first")
 
 
 def edit_and_compare(docs: DataFrame) -> DataFrame:
@@ -82,13 +102,12 @@ def edit_and_compare(docs: DataFrame) -> DataFrame:
     ``near_next`` that to the next document, ``positions`` where the fingerprint's anchors start.
     """
     whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = next_texts(whole)
     third = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next.text", F.lit(1), third))
-    pairs = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "anchors", "next.anchors", edited.alias("edited"))
-    pairs = pairs.toDF("doc_id", "n_chars", "anchors", "next_anchors", "edited").withColumn("edited_anchors", anchors("edited"))
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next", F.lit(1), third))
+    pairs = next_texts(whole).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), anchors("text").alias("anchors"),
+        anchors("next").alias("next_anchors"), edited.alias("edited")).withColumn("edited_anchors", anchors("edited"))
     return pairs.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint("anchors").alias("fingerprint"),
+        "doc_id", "n_chars", "edited_sha256", fingerprint("anchors").alias("fingerprint"),
         fingerprint("edited_anchors").alias("edited_fingerprint"), likeness("anchors", "edited_anchors").alias("near_edited"),
-        likeness("anchors", "next_anchors").alias("near_next"),
-        F.expr(f"transform(anchors, x -> cast(x & {(1 << POSITION_BITS) - 1}L as int))").alias("positions"))
+        likeness("anchors", "next_anchors").alias("near_next"), F.expr(positions("anchors")).alias("positions"))

@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caligus.llm import alignment, packing, queries, ranking
+from caligus.llm import alignment, packing, queries, ranking, syncmers
 from caligus.llm.encoding import byte_letters
 
 TEXTS = [None, "", " ", " \n\t", "one", "one", "Ünï cödé 漢字 😀", "x" * 5000, "a b c\n" * 400, "tab\tand  two   spaces ", "  lead", "no break   wide",
@@ -134,3 +134,35 @@ def test_weights_beyond_float64_stay_exact():
     found = ranking.tiles(query, place, weight)
     assert [t.weights.dtype for t in found] == [np.float64, np.int64]
     assert sum(int(t.weights[0] @ np.full(len(t.terms), 999_999, t.weights.dtype)) for t in found) == 999_999 * ((1 << 40) + 4)
+
+
+def numbered(seed, n):
+    rng = random.Random(seed)
+    return [f"v{rng.randrange(10 ** 6)}" for _ in range(n)]
+
+
+def test_fingerprints_hold_every_anchor_and_find_a_shared_passage(spark):
+    long, other, shared = numbered(1, 20_000), numbered(2, 20_000), numbered(3, 500)
+    first, second = long[:7000] + shared + long[7000:], other[:12_000] + shared + other[12_000:]
+    changed = [w if i % 400 else "changed" for i, w in enumerate(long)]
+    texts = [" ".join(x) for x in (first, second, long, changed, ["one"], [])]
+    rows = spark.createDataFrame([*enumerate(texts)], "i int, text string").withColumn("anchors", syncmers.anchors("text"))
+    hashed = rows.where("i = 2").selectExpr("transform(split(text, ' '), w -> xxhash64(w))").first()[0]
+    runs = [hashed[i: i + syncmers.K] for i in range(len(hashed) - syncmers.K + 1)]
+    want = [i for i, run in enumerate(runs) if min(run) in (run[0], run[-1])]
+    assert rows.where("i = 2").selectExpr(syncmers.positions("anchors")).first()[0] == want
+    pairs = rows.alias("a").join(rows.alias("b"), F.expr("a.i < b.i")).selectExpr("a.i", "b.i as j", "a.anchors as x", "b.anchors as y")
+    found = {(r.i, r.j): r for r in pairs.select("i", "j", syncmers.likeness("x", "y").alias("near"), F.expr(syncmers.matches("x", "y")).alias("m")).collect()}
+    at, shift = zip(*(divmod(m, 1 << syncmers.SHIFT_BITS) for m in found[0, 1].m))
+    assert set(shift) == {5000 + (1 << syncmers.SHIFT_BITS - 1)} and 0.01 < found[0, 1].near < 0.04
+    assert 7000 <= at[0] < 7020 and 7480 < at[-1] < 7500
+    assert 0.95 < found[2, 3].near < 1 and found[1, 2].near == found[4, 5].near == 0
+
+
+def test_next_documents_follow_in_descending_order(spark, monkeypatch):
+    monkeypatch.setattr(syncmers, "RANGE_ROWS", 3)
+    ids = [5, 10 ** 15, -7, 12, 12, 10 ** 9, 3, None, 8, 10 ** 12, 77]
+    rows = [(i, f"{i} {n}") for n, i in enumerate(ids)]
+    got = {r.text: r.next for r in syncmers.next_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    order = [t for _, t in sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))]
+    assert got == dict(zip(order, order[1:] + order[:1]))
