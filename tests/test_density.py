@@ -189,7 +189,7 @@ def test_one_huge_count_leaves_other_files_alone(spark, data_dir, monkeypatch):
     for old, new in zip(before, found):
         assert {same(r) for r in new if r.source_object != huge} == old
     own = [[r for r in rows if r.source_object == huge] for rows in found]
-    assert [(r.bin, r.prob) for r in own[0] if r.freq] == [(2, 0.5), (3_000_000_000, 0.5)]
+    assert sorted((r.bin, r.prob) for r in own[0] if r.freq) == [(2, 0.5), (3_000_000_000, 0.5)]
     assert {r.bucket: r.freq for r in own[1]} == {0: 0, 1: 1, 2: 0, 3: 0, 4: 0, 5: 1}
     assert own[2][0].dist == pytest.approx(1.5e9, rel=1e-6)
     fit = density.fitted(density.Tables(spark, data_dir)).where(F.col("source_object") == huge).collect() if own[2] else []
