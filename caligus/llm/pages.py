@@ -10,7 +10,9 @@ tag is only evidence: wrappers of the main content or of most of the page's text
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,22 +38,31 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
              "option": {"option"}}
 _NAMES = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+#: Longer names of branches are replaced by a digest.
+LONGEST_BRANCH = 300
+#: Share of a host's pages from which on a text can't tell them apart.
+NEARLY_ALL = 0.95
 BLOCKS = "array<struct<branch:string,main:boolean,text:string>>"
 
 
 class Blocks(HTMLParser):
-    """Collects (branch, inside main content, text) for each block of visible text."""
+    """Collects (branch, inside main content, text) for each block of visible text.
+
+    Elements that may be no content are numbered; ``around`` has the number of the doubtful element
+    around each of them, and every piece of text knows the innermost one."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, str, tuple[int, ...]]] = []  # tag, unseen, main, branch, doubtful elements around
-        self.found: list[tuple[str, bool, list[tuple[tuple[int, ...], str]]]] = []
-        self.text: list[tuple[tuple[int, ...], str]] = []
-        self.doubtful = 0
+        self.open: list[tuple[str, bool, bool, str, int]] = []  # tag, unseen, main, branch, doubtful element around
+        self.solid: list[str] = []  # open elements that aren't inline
+        self.number: Counter[str] = Counter()  # open elements of each name
+        self.found: list[tuple[str, bool, list[tuple[int, str]]]] = []
+        self.text: list[tuple[int, str]] = []
+        self.around: list[int] = []
 
     def flush(self) -> None:
         if any(not text.isspace() for _, text in self.text):
-            _, _, main, branch, _ = self.open[-1] if self.open else ("", False, False, "", ())
+            _, _, main, branch, _ = self.open[-1] if self.open else ("", False, False, "", -1)
             self.found.append((branch, main, self.text))
         self.text = []
 
@@ -60,36 +71,42 @@ class Blocks(HTMLParser):
 
         If nothing would be left, they all stay.
         """
-        sizes = [[0] * (self.doubtful + 1) for _ in range(2)]  # of all text and of main content; the last is the page's
+        sizes = [[0] * (len(self.around) + 1) for _ in range(2)]  # of all text and of main content; the last is the page's
         for _, main, parts in self.found:
-            for around, text in parts:
+            for inner, text in parts:
                 n = len(text) - text.count(" ")
                 for of in sizes[: 1 + main]:
-                    for i in (*around, -1):
-                        of[i] += n
-        gone = {i for i in range(self.doubtful) if all(2 * of[i] <= of[-1] for of in sizes)}
-        for out in (gone, set()):
-            texts = (" ".join("".join(t for around, t in parts if out.isdisjoint(around)).split()) for _, _, parts in self.found)
+                    of[inner] += n
+        for of in sizes:
+            for i in range(len(self.around) - 1, -1, -1):  # from the inside out
+                of[self.around[i]] += of[i]
+        gone = [False] * (len(self.around) + 1)
+        for i, outer in enumerate(self.around):
+            gone[i] = gone[outer] or all(2 * of[i] <= of[-1] for of in sizes)
+        for out in (gone, [False] * len(gone)):
+            texts = (" ".join("".join(t for inner, t in parts if not out[inner]).split()) for _, _, parts in self.found)
             kept = [{"branch": branch, "main": main, "text": text} for (branch, main, _), text in zip(self.found, texts) if text]
             if kept:
                 return kept
         return []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """An unknown declaration ends at the next ``>``, or with the page."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.text.append(((), " "))
+            self.text.append((-1, " "))
         if tag not in INLINE:
             self.flush()
-            tags = [x[0] for x in self.open]
-            if "p" in tags and tag != "p" and tag in VOID - {"hr"}:
-                pass
-            elif "p" in tags:
+            last = self.solid[-1] if self.solid else ""
+            if self.number["p"] and (tag == "p" or tag not in VOID - {"hr"}):
                 self.leave("p")
-            if tags and (last := next((t for t in reversed(tags) if t not in INLINE), "")) in CLOSED_BY and tag in CLOSED_BY[last]:
+            if last in CLOSED_BY and tag in CLOSED_BY[last]:
                 self.leave(last)
         if tag in VOID:
             return
-        _, unseen, main, branch, around = self.open[-1] if self.open else ("", False, False, "", ())
+        _, unseen, main, branch, around = self.open[-1] if self.open else ("", False, False, "", -1)
         given = dict(attrs)
         label = f"{given.get('class') or ''} {given.get('id') or ''}"
         names = set(_NAMES.findall(_CAMEL.sub(" ", label).lower())) if label != " " else set()
@@ -98,19 +115,27 @@ class Blocks(HTMLParser):
         unseen = unseen or tag in UNSEEN and not (tag == "header" and main) or "hidden" in given
         telling = names & UNSEEN_NAMES - ({"header"} if main else set())  # the header of an article has its title
         if not unseen and (tag == "form" or role in UNSEEN_ROLES or telling and not own_main and tag not in ("html", "body")):
-            around = (*around, self.doubtful)
-            self.doubtful += 1
+            self.around.append(around)
+            around = len(self.around) - 1
         if own_main:
             main, branch = True, ""
         elif tag not in INLINE and (names or tag in ("div", "section")):
             branch = f"{branch}/{tag}.{'.'.join(sorted(names))}"
+            if len(branch) > LONGEST_BRANCH:
+                branch = "/" + blake2b(branch.encode("utf-8", "replace"), digest_size=16).hexdigest()
         self.open.append((tag, unseen, main, branch, around))
+        self.number[tag] += 1
+        if tag not in INLINE:
+            self.solid.append(tag)
 
     def leave(self, tag: str) -> None:
         """Close the innermost element of that name and all within it."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
+        while self.number[tag]:
+            closed = self.open.pop()[0]
+            self.number[closed] -= 1
+            if closed not in INLINE:
+                self.solid.pop()
+            if closed == tag:
                 return
 
     def handle_endtag(self, tag: str) -> None:
@@ -120,7 +145,7 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
-            self.text.append((self.open[-1][4] if self.open else (), data))
+            self.text.append((self.open[-1][4] if self.open else -1, data))
 
 
 def blocks_of(html: str | None) -> list[dict]:
@@ -144,18 +169,33 @@ def page_blocks(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html").mapInArrow(run, f"page_id long, url string, blocks {BLOCKS}")
 
 
-def branch_importance(blocks: DataFrame, damping: float = 0.9) -> DataFrame:
+def distinct_pages(blocks: DataFrame) -> DataFrame:
+    """Rows (host, page, branch, content): the blocks of the pages of each host, copies and near copies of a page once.
+
+    Pages are near copies if they have the same longest block, leaving out those that nearly all pages
+    of the host have; of such a group one page counts.
+    """
+    short = F.transform("blocks", lambda b: F.struct(F.length(b.text).alias("size"), F.xxhash64(b.text).alias("content"), b.branch.alias("branch")))
+    pages = blocks.where("size(blocks) > 0").select("host", F.xxhash64("blocks").alias("page"), short.alias("blocks")).dropDuplicates(["host", "page"])
+    contents = pages.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda b: b.content))).alias("content"))
+    contents = contents.groupBy("host", "content").agg(F.count("*").alias("n"))
+    number = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    common = contents.join(number, "host").where(F.col("n") > NEARLY_ALL * F.col("pages")).groupBy("host").agg(
+        F.collect_list("content").alias("common"))  # hardly more than a page has blocks
+    own = F.expr("array_max(filter(blocks, b -> not array_contains(coalesce(common, array()), b.content)))")
+    pages = pages.join(common, "host", "left").withColumn("group", F.coalesce(own["content"], F.lit(0)))
+    return pages.groupBy("host", F.col("group").alias("page")).agg(F.min_by("blocks", "page").alias("blocks")).select(
+        "host", "page", F.explode("blocks").alias("b")).select("host", "page", "b.branch", "b.content")
+
+
+def branch_importance(seen: DataFrame, damping: float = 0.9) -> DataFrame:
     """Rows (host, branch, importance, pages): 0 for the same on all pages of a host, 1 for no repetition.
 
     A branch has one style for each number of blocks it was seen with. Presentation counts as the
     entropy of its styles, content as one less the mean entropy of its blocks over pages; the more
-    styles there are, the more presentation weighs. Pages of a host with the same blocks count once, as
-    copies of a page don't make its text a template.
+    styles there are, the more presentation weighs.
     """
-    short = F.transform("blocks", lambda b: F.struct(b.branch.alias("branch"), F.xxhash64(b.text).alias("content")))
-    numbered = blocks.where("size(blocks) > 0").select("host", F.xxhash64("blocks").alias("page"), short.alias("blocks"))
-    seen = numbered.dropDuplicates(["host", "page"]).select("host", "page", F.explode("blocks").alias("b"))
-    seen = seen.where("b.branch <> ''").select("host", "page", "b.branch", "b.content")
+    seen = seen.where("branch <> ''")
     pages = seen.groupBy("host", "branch", "page").agg(F.count("*").alias("style"))
     styles = pages.groupBy("host", "branch", "style").agg(F.count("*").alias("n"))
     styles = styles.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.count("*").alias("styles"), F.expr("sum(n * ln(n))").alias("nln"))
@@ -172,16 +212,23 @@ def main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Rows (page_id, url, text, n_chars), one for each row of ``pages`` (page_id, url, html).
 
     If a page marks its main content, the text comes from there, else from all that is visible.
-    Blocks in branches less important than ``threshold`` for the host are removed, unless nothing
-    would be left. White space within a block becomes one space, and blocks are joined by a
-    newline. Null or empty html gives an empty text; pages without a url count as one host.
+    Blocks in branches less important than ``threshold`` for the host are removed if other pages have the same
+    text, unless nothing would be left. White space within a block becomes one space, and blocks are joined by a
+    newline. Null or empty html gives an empty text; pages without a url count as one host. Malformed
+    markup is read as browsers do, more or less, and never ends the job.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]*)", 1)), F.lit(""))
-    blocks = cut_lineage(page_blocks(pages).withColumn("host", host), "page-blocks")
-    templates = branch_importance(blocks).where(F.col("importance") < threshold)
-    templates = cut_lineage(templates.groupBy("host").agg(F.collect_set("branch").alias("templates")), "page-templates")
+    blocks = page_blocks(pages).withColumn("host", host).withColumn("row", F.monotonically_increasing_id())
+    blocks = cut_lineage(blocks, "page-blocks")
+    seen = cut_lineage(distinct_pages(blocks), "distinct-page-blocks")
+    templates = branch_importance(seen).where(F.col("importance") < threshold).select("host", "branch")
+    repeated = seen.join(templates, ["host", "branch"], "left_semi").select(F.xxhash64("host", "branch", "content").alias("block"), "page")
+    repeated = cut_lineage(repeated.distinct().groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block"), "page-templates")
+    placed = blocks.select("row", "host", F.posexplode("blocks").alias("at", "b")).select(
+        "row", "at", F.xxhash64("host", "b.branch", F.xxhash64("b.text")).alias("block"))
+    removed = placed.join(repeated, "block").groupBy("row").agg(F.collect_set("at").alias("removed"))
     text = """array_join(transform(if(size(kept) > 0, kept, shown), b -> b.text), '\\n')"""
-    return (blocks.join(templates, "host", "left")
+    return (blocks.withColumn("blocks", F.expr("transform(blocks, (b, i) -> struct(b.main, b.text, i as at))")).join(removed, "row", "left")
             .withColumn("shown", F.expr("if(exists(blocks, b -> b.main), filter(blocks, b -> b.main), blocks)"))
-            .withColumn("kept", F.expr("filter(shown, b -> not array_contains(coalesce(templates, array()), b.branch))"))
+            .withColumn("kept", F.expr("filter(shown, b -> not array_contains(coalesce(removed, array()), b.at))"))
             .select("page_id", "url", F.expr(text).alias("text")).withColumn("n_chars", F.length("text").cast("long")))

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import struct
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caligus.llm import alignment, packing, queries, ranking, syncmers
+from caligus.llm import alignment, packing, pages, queries, ranking, syncmers
 from caligus.llm.encoding import byte_letters
 
 TEXTS = [None, "", " ", " \n\t", "one", "one", "Ünï cödé 漢字 😀", "x" * 5000, "a b c\n" * 400, "tab\tand  two   spaces ", "  lead", "no break   wide",
@@ -166,3 +167,30 @@ def test_next_documents_follow_in_descending_order(spark, monkeypatch):
     got = {r.text: r.next for r in syncmers.next_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     order = [t for _, t in sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))]
     assert got == dict(zip(order, order[1:] + order[:1]))
+
+
+def pages_of(spark, rows):
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").withColumns({"row": F.lit("own"), "host": F.lit("own")})
+    return {r.page_id: r.text for r in pages.main_text(frame).collect()}
+
+
+def test_any_markup_gives_a_text():
+    rng = random.Random(5)
+    parts = ["<![", "<![foo bar]>", "<![CDATA[x]]>", "<!", "<!-", "<!--", "-->", "<div", " class='ad nav'", ">", "</div>", "<p>", "</p>", "<li>", "<b>", "&#x0;", "&amp",
+             "<form>", "text ", "<?php", "?>", "</", "<", "\x00", "<script>", "</script>", "<a href=\"", "\"", "<article>", "</article>", "]]>", "<td>", "<br/>"]
+    for _ in range(3000):
+        pages.blocks_of("".join(rng.choices(parts, k=rng.randrange(1, 25))))
+    assert [b["text"] for b in pages.blocks_of("<p>one<![foo bar]> two</p><p>three")] == ["one two", "three"]
+    assert [b["text"] for b in pages.blocks_of("<p>one</p><![ cut off")] == ["one"]
+    deep = "<div class='ad x'><b>" * 20_000
+    began = time.perf_counter()
+    assert [b["text"] for b in pages.blocks_of(deep + "core" + "</i>" * 20_000)] == ["core"]
+    assert time.perf_counter() - began < 5
+
+
+def test_near_copies_of_a_page_take_no_story_away(spark):
+    page = "<div class='top'>Welcome to this made-up site</div><div class='body'>Story number %s, told at some length</div><div class='date'>Day %s</div>"
+    got = pages_of(spark, [(i, "http://a.example/", page % (0 if i < 90 else i, i)) for i in range(100)])
+    assert got == {i: f"Story number {0 if i < 90 else i}, told at some length\nDay {i}" for i in range(100)}
+    assert pages_of(spark, [(1, None, None), (1, None, ""), (None, "x", "<p>a")]) == {1: "", None: "a"}
+    assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
