@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caligus.llm import alignment, packing, pages, queries, ranking, syncmers
+from caligus.llm import alignment, packing, pages, passages, queries, ranking, syncmers
 from caligus.llm.encoding import byte_letters
 
 TEXTS = [None, "", " ", " \n\t", "one", "one", "Ünï cödé 漢字 😀", "x" * 5000, "a b c\n" * 400, "tab\tand  two   spaces ", "  lead", "no break   wide",
@@ -194,3 +194,18 @@ def test_near_copies_of_a_page_take_no_story_away(spark):
     assert got == {i: f"Story number {0 if i < 90 else i}, told at some length\nDay {i}" for i in range(100)}
     assert pages_of(spark, [(1, None, None), (1, None, ""), (None, "x", "<p>a")]) == {1: "", None: "a"}
     assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("held", [0, 35, 45])
+def test_near_repeats_are_found_behind_a_part_of_them(spark, held):
+    """150 passages of 60 words that return with one word changed, after a document with the first words of them."""
+    rows = []
+    for i in range(150):
+        passage = numbered(100 + i, 60)
+        at = random.Random(i).randrange(60)
+        for part in (passage[:held], passage, [*passage[:at], "changed", *passage[at + 1:]]):
+            rows.append((len(rows), " ".join(numbered(1000 + len(rows), 40) + part + numbered(5000 + len(rows), 40))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    pairs = {(r.doc_id, r.source_id) for r in found}
+    print("found", len(pairs & {(i + 2, i + 1) for i in range(0, 450, 3)}))
+    assert len(pairs & {(i + 2, i + 1) for i in range(0, 450, 3)}) >= 135
