@@ -36,7 +36,9 @@ from caligus.session import cut_lineage
 
 BLOCK_BYTES = 4 << 20
 #: Words that a worker remembers at once.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Words that the tokenizers get at once; their results take much more room than the ids.
+BATCH_WORDS = 10_000
 #: Bytes after which a space surely is the only white space: no white-space character starts with them.
 _SOLID = np.array([b > 32 and b not in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
@@ -122,11 +124,12 @@ class Aligner:
         new = [i for i, h in enumerate(hashes[first].tolist()) if h not in self.slots]
         if new or self.known is None:
             raw, at = data.tobytes(), first[new]
-            added = self.align([raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            texts = [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+            added = [self.align(texts[i: i + BATCH_WORDS]) for i in range(0, max(1, len(texts)), BATCH_WORDS)]
             have = len(self.slots)
             self.slots.update(zip(hashes[at].tolist(), range(have, have + len(new))))
-            self.known = added if self.known is None else Words(*(
-                np.concatenate([a, b]) if isinstance(a, np.ndarray) else pa.concat_arrays([a, b]) for a, b in zip(self.known, added)))
+            parts = zip(*([self.known, *added] if self.known else added))
+            self.known = Words(*(np.concatenate(x) if isinstance(x[0], np.ndarray) else pa.concat_arrays(x) for x in parts))
         return self.known, np.fromiter(map(self.slots.__getitem__, hashes[first].tolist()), np.int64, len(first))[kind], rows
 
     def align(self, words: list[str]) -> Words:
