@@ -145,8 +145,9 @@ def test_passages_that_repeat_are_found_and_cut(spark):
              ([], edited, words(25, 70)), (words(26, 30), shared[:40], words(27, 30)), (words(28, 200), [], []), (shared, [], [])]
     texts = [" ".join(sum(p, [])) for p in parts]
     docs = documents(spark, texts)
-    got = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
-    assert {i: r.source_id for i, r in got.items()} == {1: 0, 3: 2, 6: 0}
+    rows = passages.repeated_passages(docs).collect()
+    got = {r.doc_id: r for r in rows}
+    assert {(1, 0), (3, 2), (6, 0)} <= {(r.doc_id, r.source_id) for r in rows} <= {(1, 0), (3, 2), (6, 0), (6, 1)}  # 6 has it from 1 too
     assert [tuple(s) for s in got[1].spans] == [(10, 70)]
     left = {r.doc_id: r for r in passages.cut_passages(docs).collect()}
     assert set(left) == {0, 1, 2, 3, 4, 5} and left[1].text.split() == parts[1][0] + parts[1][2]
