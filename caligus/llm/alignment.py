@@ -34,9 +34,9 @@ from caligus.llm.encoding import byte_letters
 from caligus.llm.words import RangeHasher, _LETTERS, chunks, distinct, joined, ranges, text_bytes, widened
 from caligus.session import cut_lineage
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Words that a worker remembers at once.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Words that the tokenizers get at once; their results take much more room than the ids.
 BATCH_WORDS = 10_000
 #: Bytes after which a space surely is the only white space: no white-space character starts with them.
