@@ -51,6 +51,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, most: int = CHUNK_BYT
             stop = max(row + 1, int(np.searchsorted(ends, ends[row] + most, "right")) - 1)
             yield batch.slice(row, stop - row)
             row = stop
+    pa.default_memory_pool().release_unused()  # a worker that is used again would keep it
 
 
 def joined(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
