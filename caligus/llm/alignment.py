@@ -36,7 +36,7 @@ from caligus.session import cut_lineage
 
 BLOCK_BYTES = 2 << 20
 #: Words that a worker remembers at once.
-REMEMBERED = 100_000
+REMEMBERED = 150_000
 #: Words that the tokenizers get at once; their results take much more room than the ids.
 BATCH_WORDS = 10_000
 #: Bytes after which a space surely is the only white space: no white-space character starts with them.
