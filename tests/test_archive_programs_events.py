@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import frames
 from caligus.operators import forcing as fc
 from caligus.operators.programs import PYTHON
 from caligus.plans import comparisons, external, manifests, pipeline
