@@ -1,8 +1,13 @@
+from datetime import datetime, timedelta, timezone
+from itertools import combinations
+from math import acos, cos, radians, sin
+
 import numpy as np
 import pytest
 
-from caligus.operators import confidence, numerics
-from caligus.plans import comparisons, density
+from caligus.operators import confidence, numerics, spatial
+from caligus.plans import comparisons, comparisons_sql, density
+from frames import assert_same, duck
 
 
 def test_gap_draws_match_binomial():
@@ -32,3 +37,38 @@ def test_shared_rates_are_no_worse_than_their_neighbours(spark, data_dir):
         assert r.n_files == len(own) and r.mean_dist == pytest.approx(mean(rates), abs=1e-6)
         assert all(r.mean_dist <= 1.01 * mean([k * (step if i == j else 1) for j, k in enumerate(rates)]) for i in range(3) for step in (0.9, 1.1))
         assert all(r.mean_dist <= mean([k * 2.0 ** e for k in (0.02, 0.02, 0.01)]) + 1e-6 for e in range(-4, 5))
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_spatial_agreement(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    assert_same(comparisons.spatial_agreement(spark, folder), duck(comparisons_sql.SPATIAL_AGREEMENT_SQL, folder), ["from_km"])
+
+
+def test_semivariances_of_every_pair(spark):
+    # Made-up places around a pole, the date line and the origin, each with several values at one or two times.
+    rng, start = np.random.default_rng(5), datetime(2025, 1, 1, tzinfo=timezone.utc)
+    rows = []
+    for i in range(120):
+        lat, lon = [(89.7, 360 * rng.random() - 180), (10 + rng.random(), 179.8 if i % 2 else -179.8), (rng.random() - 0.5, rng.random() - 0.5)][i % 3]
+        for days in rng.choice([0, 30, 31, 61], 2):
+            rows.append((i, float(lat), float(lon), start + timedelta(days=int(days)), float(rng.integers(0, 9))))
+    found = {}
+    for a, b in combinations(rows, 2):
+        if a[0] != b[0] and abs(a[3] - b[3]) <= timedelta(days=30):
+            p, q, turn = radians(a[1]), radians(b[1]), radians(a[2] - b[2])
+            km = 6371 * acos(min(1, sin(p) * sin(q) + cos(p) * cos(q) * cos(turn)))
+            band = max(k for k in spatial.BANDS_KM if k <= km)
+            if km < 100:
+                found.setdefault(band, []).append((km, (a[4] - b[4]) ** 2 / 2))
+    values = spark.createDataFrame(rows, "station int, latitude double, longitude double, at timestamp, value double")
+    got = {r.from_km: r for r in spatial.semivariances(values).collect()}
+    variance = np.var([r[4] for r in rows])
+    assert got.keys() == found.keys() and len(got) == 5
+    for band, pairs in found.items():
+        km, half = np.mean(pairs, axis=0)
+        assert got[band].n_pairs == len(pairs)
+        assert (got[band].mean_km, got[band].semivariance, got[band].ratio) == pytest.approx((km, half, half / variance), rel=1e-6)
+    equal = spatial.semivariances(values.selectExpr("station", "latitude", "longitude", "at", "0.1D AS value")).collect()
+    assert {(r.semivariance < 1e-12, r.ratio) for r in equal} == {(True, None)}
+    assert spatial.semivariances(values.limit(0)).collect() == []
