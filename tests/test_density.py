@@ -8,7 +8,7 @@ import frames
 from caligus.functions.cells import parse_decimal, parse_integer
 from caligus.operators import distributions as dist
 from caligus.operators import forcing as fc
-from caligus.operators import numerics
+from caligus.operators import batches, numerics
 from caligus.operators import samples as smp
 from caligus.plans import density, density_sql
 
@@ -152,6 +152,41 @@ def test_fit_never_worse_and_recovers_planted():
         assert r["dist"] < 0.05
 
 
+def _made_counts(n: int) -> tuple[list, list, np.ndarray, np.ndarray]:
+    """Counts of 40 fish for each of ``n`` made-up files, some with a long tail."""
+    rng = np.random.default_rng(5)
+    files = [np.unique(np.minimum(rng.negative_binomial(1 + i % 5, 0.2 + 0.1 * (i % 4), 40), 60), return_counts=True) for i in range(n)]
+    states = np.array([2.0 * max(10, bins.max()) for bins, _ in files])
+    return [b for b, _ in files], [k / k.sum() for _, k in files], states, np.stack([np.full(n, 168.0), 100.0 + 9 * np.arange(n)])
+
+
+def test_files_fitted_side_by_side_are_no_worse_than_alone(monkeypatch):
+    bins, shares, states, exposures = _made_counts(24)
+    runs, model = [], batches.distributions
+    monkeypatch.setattr(batches, "distributions", lambda *a: runs.append(1) or model(*a))
+    found = batches.fit_rates(bins, shares, states, exposures, (0.02, 0.02, 0.01), 800)
+    assert len(runs) < 24 * 40  # one search per file takes hundreds of runs for each
+    for i, fits in enumerate(found):
+        alone = numerics.fit_rates(bins[i], shares[i], int(states[i]), exposures[:, i].tolist(), max_iter=800)
+        for fit, other, e in zip(fits, alone, exposures[:, i]):
+            rates = [fit[r] for r in ("k_inf", "k_acc", "k_fall")]
+            assert min(rates) >= 0 and fit["dist"] <= fit["start_dist"] and fit["dist"] <= other["dist"] + 1e-3
+            assert fit["start_dist"] == pytest.approx(other["start_dist"], abs=1e-9)
+            assert fit["dist"] == pytest.approx(numerics.score(bins[i], shares[i], rates, e, int(states[i])), abs=1e-9)
+            assert fit["retained"] == pytest.approx(numerics.model_distribution(*rates, e, int(states[i])).sum(), abs=1e-9)
+
+
+def test_models_side_by_side_equal_single_ones():
+    """Also those that can't run with others: at a negative exposure, with a negative rate or very many jumps."""
+    bins, shares, states, _ = _made_counts(6)
+    rates = np.array([[0.02, 0.5, 0.02, 0.0, 3.0, 0.02], [0.02, 0.1, -0.01, 0.05, 1.0, 0.3], [0.01, 0.0, 0.01, 0.0, 2.0, 0.01]])
+    exposure = np.array([168.0, 20.0, 168.0, 240.0, 500.0, -1.0])
+    scores = batches.scores(bins, shares, rates, exposure, states)
+    for i, model in enumerate(batches.model_distributions(rates, exposure, states)):
+        assert np.allclose(model, numerics.model_distribution(*rates[:, i], exposure[i], int(states[i])), rtol=0, atol=1e-12)
+        assert scores[i] == pytest.approx(numerics.score(bins[i], shares[i], rates[:, i], exposure[i], int(states[i])), abs=1e-9, nan_ok=True)
+
+
 def test_poisson_fit_is_global_minimum():
     p = np.array([1, 5, 1, 2, 1, 3, 2, 1, 0, 1, 1, 0, 0, 0, 2], float)
     p /= p.sum()
@@ -232,6 +267,12 @@ def test_fit_poisson_rate_against_grid(spark, data_dir):
     assert fits and all(fits[g.source_object] <= g.dist + 1e-9 for g in grid)
 
 
+def test_many_tasks_write_the_documents(spark, data_dir, tmp_path):
+    docs = density.export_fit_json(spark, data_dir, str(tmp_path / "docs"))
+    files = [f.name for f in (tmp_path / "docs").glob("source_object=*/part-*")]
+    assert len(files) == docs.count() > 2 and len({f[:10] for f in files}) > 1
+
+
 def test_exports_round_trip(spark, data_dir):
     import json
 
