@@ -91,6 +91,12 @@ def test_results_published_once(spark, folder, tmp_path):
     assert again[U["density"]] is False
 
 
+def test_later_steps_read_what_earlier_ones_stored(spark, folder):
+    b = pipeline.Batch(spark, folder)
+    for table, name in ((b.runs, "run_status-"), (b.index_names, "index_documents-")):
+        assert table.inputFiles() and all(name in f for f in table.inputFiles())
+
+
 def test_result_document(spark, folder):
     b = pipeline.Batch(spark, folder)
     doc = json.loads(b.contents.filter(F.col("uuid") == U["density"]).collect()[0].contents)
