@@ -176,6 +176,13 @@ def test_files_fitted_side_by_side_are_no_worse_than_alone(monkeypatch):
             assert fit["retained"] == pytest.approx(numerics.model_distribution(*rates, e, int(states[i])).sum(), abs=1e-9)
 
 
+def test_fits_do_not_depend_on_the_files_beside_them():
+    bins, shares, states, exposures = _made_counts(12)
+    together = batches.fit_rates(bins, shares, states, exposures, (0.02, 0.02, 0.01), 800)
+    for i, fit in enumerate(together):
+        assert batches.fit_rates([bins[i]], [shares[i]], states[[i]], exposures[:, [i]], (0.02, 0.02, 0.01), 800) == [fit]
+
+
 def test_models_side_by_side_equal_single_ones():
     """Also those that can't run with others: at a negative exposure, with a negative rate or very many jumps."""
     bins, shares, states, _ = _made_counts(6)
