@@ -183,6 +183,26 @@ def test_fits_do_not_depend_on_the_files_beside_them():
         assert batches.fit_rates([bins[i]], [shares[i]], states[[i]], exposures[:, [i]], (0.02, 0.02, 0.01), 800) == [fit]
 
 
+def test_searches_that_end_make_room_for_others(monkeypatch):
+    bins, shares, states, exposures = _made_counts(40)
+    whole = batches.fit_rates(bins, shares, states, exposures, (0.02, 0.02, 0.01), 800)
+    widths, step = [], batches.best_step
+    monkeypatch.setattr(batches, "best_step", lambda gap, *a: widths.append(gap.shape[1]) or step(gap, *a))
+    monkeypatch.setattr(batches, "SEARCHES", 8)
+    assert batches.fit_rates(bins, shares, states, exposures, (0.02, 0.02, 0.01), 800) == whole
+    assert max(widths) == 8 and np.mean(widths) > 5
+
+
+def test_files_with_one_very_long_series_are_fitted_with_the_others():
+    bins, shares, states, exposures = _made_counts(6)
+    exposures[1] = 4000.0
+    for i, fits in enumerate(batches.fit_rates(bins, shares, states, exposures, (0.02, 0.02, 0.01), 800)):
+        alone = numerics.fit_rates(bins[i], shares[i], int(states[i]), exposures[:, i].tolist(), max_iter=800)
+        for fit, other in zip(fits, alone):
+            assert fit["dist"] <= min(fit["start_dist"], other["dist"] + 1e-3)
+            assert fit["start_dist"] == pytest.approx(other["start_dist"], abs=1e-9)
+
+
 def test_models_side_by_side_equal_single_ones():
     """Also those that can't run with others: at a negative exposure, with a negative rate or very many jumps."""
     bins, shares, states, _ = _made_counts(6)
