@@ -26,12 +26,22 @@ TIE = 1e-9
 def gap_draws(seen: np.ndarray, shares: np.ndarray, ref: np.ndarray, test: np.ndarray, fish: int, seed: int, draws: int = DRAWS) -> np.ndarray:
     """Distance to ``test`` less distance to ``ref`` of ``fish`` counts drawn from the bins ``seen``, per draw.
 
-    Counts beyond both models have the same way to either, so they are drawn as the first bin after them."""
+    Counts beyond both models have the same way to either, so they are drawn as the first bin after them. The share of
+    fish up to a bin only changes at the bins ``seen``. So what all bins from one of these to the next add is looked up by the
+    number of fish so far, unless there are more fish than draws."""
     bins = max(len(ref), len(test)) + 1
     below = [np.cumsum(np.pad(q, (0, bins - len(q))))[:-1] for q in (ref, test)]
     seen, place = np.unique(np.minimum(seen, bins - 1), return_inverse=True)
     weights = np.bincount(place, shares / shares.sum())
     random, found = np.random.default_rng(seed), []
+    if fish < draws and (fish + 1) * bins <= CELLS:
+        so_far = np.arange(fish + 1)[:, None] / fish
+        added = np.cumsum(np.pad(np.abs(so_far - below[1]) - np.abs(so_far - below[0]), ((0, 0), (1, 0))), axis=1)
+        lookup = np.diff(added[:, np.append(seen, bins - 1)], axis=1).T.ravel()
+        for at in range(0, draws, block := max(1, CELLS // bins)):
+            number = np.cumsum(random.multinomial(fish, weights, min(block, draws - at)), axis=1)
+            found.append(added[0, seen[0]] + lookup[number + np.arange(len(seen)) * (fish + 1)].sum(axis=1))
+        return np.concatenate(found)
     for at in range(0, draws, block := max(1, CELLS // bins)):
         drawn = np.zeros((min(block, draws - at), bins))
         drawn[:, seen] = random.multinomial(fish, weights, len(drawn)) / fish

@@ -72,3 +72,11 @@ def test_semivariances_of_every_pair(spark):
     equal = spatial.semivariances(values.selectExpr("station", "latitude", "longitude", "at", "0.1D AS value")).collect()
     assert {(r.semivariance < 1e-12, r.ratio) for r in equal} == {(True, None)}
     assert spatial.semivariances(values.limit(0)).collect() == []
+
+
+def test_gap_draws_looked_up_equal_those_summed_bin_by_bin(monkeypatch):
+    seen, shares = np.array([0, 3, 4, 9, 30]), np.array([0.4, 0.2, 0.2, 0.1, 0.1])
+    ref, test = np.full(12, 1 / 12), np.arange(20) / 190
+    looked_up = confidence.gap_draws(seen, shares, ref, test, fish=10, seed=3, draws=300)
+    monkeypatch.setattr(confidence, "CELLS", 1)
+    assert np.allclose(looked_up, confidence.gap_draws(seen, shares, ref, test, fish=10, seed=3, draws=300), rtol=0, atol=1e-12)
