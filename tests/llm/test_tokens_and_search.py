@@ -2,11 +2,13 @@
 
 import hashlib
 import math
+import os
 import random
 import re
 import struct
 import time
 from collections import Counter, defaultdict
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -208,3 +210,13 @@ def test_near_repeats_are_found_behind_a_part_of_them(spark, held):
     pairs = {(r.doc_id, r.source_id) for r in found}
     print("found", len(pairs & {(i + 2, i + 1) for i in range(0, 450, 3)}))
     assert len(pairs & {(i + 2, i + 1) for i in range(0, 450, 3)}) >= 135
+
+
+def test_page_texts_move_between_steps_in_compressed_form(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(3_000)]
+    rows = [(i, f"https://a.example/{i}", "".join(f"<p>{' '.join(rng.choices(words, k=200))}</p>" for _ in range(5))) for i in range(200)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {i: html[3:-4].replace("</p><p>", "\n") for i, _, html in rows}
+    stored = sum(os.path.getsize(unquote(urlparse(f).path)) for f in got.inputFiles() if "page-blocks" in f)
+    assert 0 < stored < 0.6 * sum(len(html) for _, _, html in rows)
