@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caligus.operators import forcing as fc
+from caligus.operators import programs
 from caligus.operators.programs import PYTHON
 from caligus.plans import comparisons, external, manifests, pipeline
 from caligus.streaming import pipeline as stream
@@ -65,6 +66,18 @@ def test_external_programs(spark, folder):
     assert list(csv.reader(text.splitlines()))[:2] == [["time", "density", "recorded_at"], ["0", "0.1", ""]]
 
 
+def test_programs_start_in_many_tasks_and_ignore_modules_among_the_files(spark):
+    """Made-up jobs, one of which has a file named like a module that the program imports."""
+    jobs = spark.createDataFrame([(f"u{i}", "j", "density", f"u{i}/", "csv.py" if i == 3 else "a.csv", "n", "b.csv", "t", "d") for i in range(40)],
+                                 "uuid string, job_id string, job_type string, folder string, " + ", ".join(f"{a} string" for a in programs.ARGUMENTS))
+    lines = spark.createDataFrame([(f"u{i}/{name}", n or None, f"{n},é" if n else head) for i in range(40) for name, head in (
+        ("csv.py" if i == 3 else "a.csv", "n,x"), ("b.csv", "t,d")) for n in range(i % 5 + 2)], "source_object string, line_no long, text string")
+    ended = programs.run_programs(jobs, lines, programs.PROGRAMS)
+    found = ended.withColumn("task", F.spark_partition_id()).collect()
+    assert {r.uuid: (r.signal, r.contents) for r in found} == {f"u{i}": ("working", f"{i % 5 + 1} {i % 5 + 1}") for i in range(40)}
+    assert len({r.task for r in found}) > 4
+
+
 def test_deployments_meet_the_density_of_their_own_days(spark, data_dir):
     found = {(r.source_object, r.deployment_date, r.recovery_date): r for r in comparisons.validate_dated_series(spark, data_dir).collect()}
     series = {}
